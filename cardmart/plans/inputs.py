@@ -44,4 +44,4 @@ def persist(spark: SparkSession, df: DataFrame, name: str, partition_by: list[st
 
     Reading back cuts the lineage, so later steps start from stored files."""
     path = write_snapshot(df, table_root(spark, name), partition_by)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
