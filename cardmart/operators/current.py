@@ -1,9 +1,9 @@
 """Current records: the latest version of each holder card and of each transaction.
 
-Both reductions are a single ``groupBy`` whose aggregate is the maximum of a struct that
-starts with the ordering column. Spark computes it with partial aggregation before the
-shuffle, so a card or id with very many versions is reduced on the map side and never
-lands whole in one task.
+Both reductions keep the first row of each key under a ``row_number()`` window and a
+``= 1`` filter. Spark plans this with a map-side group limit before the shuffle, so a key
+with very many versions is cut to one row per task before it moves and never lands whole
+in one task, and the columns a caller does not use are pruned from the scan.
 """
 
 from __future__ import annotations
@@ -21,19 +21,18 @@ _RAW_TXN_COLUMNS = [
 
 
 def latest_by(df: DataFrame, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:
-    """One row per ``keys``: the row greatest by ``order`` then by ``columns`` (NULL lowest)."""
-    packed = F.struct(*[F.col(c).alias(f"__o{i}") for i, c in enumerate(order)],
-                      *[F.col(c) for c in columns if c not in keys],
-                      *[F.col(c) for c in columns if c in keys])
-    return (df.groupBy(*keys).agg(F.max(packed).alias("__r"))
-              .select(*[F.col(f"__r.{c}") if c not in keys else F.col(c) for c in columns]))
+    """One row per ``keys``: the row greatest by the ``order`` columns, compared in turn,
+    NULL lowest."""
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).select(*columns)
 
 
 def current_cardholders(raw_holders: DataFrame) -> DataFrame:
     """One cleaned row per CREDIT_CARD_NO (exact text): the latest LAST_UPDATED, NULL lowest;
     among different rows that tie, the greatest by all columns in order."""
     cleaned = clean_cardholders(raw_holders).select(*HOLDER_COLUMNS)
-    return latest_by(cleaned, ["CREDIT_CARD_NO"], ["LAST_UPDATED"], HOLDER_COLUMNS)
+    tie_break = [c for c in HOLDER_COLUMNS if c != "CREDIT_CARD_NO"]
+    return latest_by(cleaned, ["CREDIT_CARD_NO"], ["LAST_UPDATED", *tie_break], HOLDER_COLUMNS)
 
 
 HISTORY_COLUMNS = [
@@ -47,7 +46,8 @@ def cardholder_history(raw_holders: DataFrame) -> DataFrame:
     VALID_TO being the next version's start, NULL for the current one."""
     cleaned = clean_cardholders(raw_holders).select(*HOLDER_COLUMNS) \
         .filter(F.col("LAST_UPDATED").isNotNull())
-    versions = latest_by(cleaned, ["CREDIT_CARD_NO", "LAST_UPDATED"], [], HOLDER_COLUMNS)
+    tie_break = [c for c in HOLDER_COLUMNS if c not in ("CREDIT_CARD_NO", "LAST_UPDATED")]
+    versions = latest_by(cleaned, ["CREDIT_CARD_NO", "LAST_UPDATED"], tie_break, HOLDER_COLUMNS)
     w = Window.partitionBy("CREDIT_CARD_NO").orderBy("LAST_UPDATED")
     return (versions
             .withColumn("VALID_FROM", F.col("LAST_UPDATED"))
@@ -58,8 +58,7 @@ def cardholder_history(raw_holders: DataFrame) -> DataFrame:
 
 def latest_deliveries(raw_txn: DataFrame) -> DataFrame:
     """The raw winning delivery of each TRANSACTION_ID (latest LOADED_AT)."""
-    return latest_by(raw_txn.select(*_RAW_TXN_COLUMNS), ["TRANSACTION_ID"], ["LOADED_AT"],
-                     _RAW_TXN_COLUMNS)
+    return latest_by(raw_txn.select(*_RAW_TXN_COLUMNS), ["TRANSACTION_ID"], ["LOADED_AT"], _RAW_TXN_COLUMNS)
 
 
 def current_transactions(raw_txn: DataFrame) -> DataFrame:
