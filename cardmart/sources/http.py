@@ -69,3 +69,8 @@ def fetch_payloads(urls: DataFrame, url_col: str = "URL", timeout: float = 30.0,
             yield out
 
     return src.mapInPandas(run, FETCH_SCHEMA)
+
+
+def archive_payloads(payloads: DataFrame, path: str) -> None:
+    """Store fetched responses as a raw table that parsing can replay (bodies kept whole)."""
+    payloads.write.mode("overwrite").parquet(path)

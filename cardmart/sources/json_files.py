@@ -23,3 +23,16 @@ def read_json(spark: SparkSession, path: str | list[str], schema: T.StructType |
         named = set(schema.fieldNames())
         full = T.StructType(list(schema.fields) + [f for f in inferred.fields if f.name not in named])
     return reader.schema(full).json(path)
+
+
+def parse_json_payloads(payloads: DataFrame, schema: T.StructType | None = None, body_col: str = "BODY") -> DataFrame:
+    """One row per object of JSON-array bodies (one body per row), failing on a body that
+    is not JSON. With a ``schema`` the bodies are parsed in place; without one the schema
+    is inferred from all bodies by the JSON reader."""
+    from pyspark.sql import functions as F
+    if schema is not None:
+        parsed = F.from_json(F.col(body_col), T.ArrayType(schema), {"mode": "FAILFAST"})
+        return payloads.select(F.inline(parsed))
+    spark = payloads.sparkSession
+    bodies = payloads.select(F.col(body_col).alias("value")).filter(F.col("value").isNotNull())
+    return spark.read.option("mode", "FAILFAST").json(bodies.rdd.map(lambda r: r[0]))
