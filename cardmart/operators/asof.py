@@ -2,27 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmart.functions import timeid_date
 
+_HOLDER_FIELDS = ["HOLDER_SSN", "HOLDER_CITY", "HOLDER_STATE", "HOLDER_ZIP", "VERSION_FROM"]
+
+
+def holder_version_per_day(days: DataFrame, history: DataFrame) -> DataFrame:
+    """For each distinct (CREDIT_CARD_NO, TIMEID), the card's version with the latest
+    VALID_FROM before midnight UTC after that day.
+
+    Days and versions of a card are merged into one time-ordered sequence and each day
+    takes the last version seen before it (``last`` ignoring NULLs over a running frame).
+    The work per card is linear in its days plus its versions, however many versions a
+    card has; a version starting exactly at a day's end sorts after that day."""
+    d = timeid_date(F.col("TIMEID"))
+    day_rows = (days.filter(d.isNotNull())
+                    .select("CREDIT_CARD_NO", "TIMEID",
+                            F.timestamp_seconds((F.unix_date(d).cast("long") + 1) * 86400).alias("T"),
+                            F.lit(0).alias("KIND"), F.lit(None).cast(_version_struct_type(history)).alias("V")))
+    version_rows = history.select(
+        "CREDIT_CARD_NO", F.lit(None).cast("string").alias("TIMEID"), F.col("VALID_FROM").alias("T"),
+        F.lit(1).alias("KIND"),
+        F.struct(F.col("SSN").alias("HOLDER_SSN"), F.col("CUST_CITY").alias("HOLDER_CITY"),
+                 F.col("CUST_STATE").alias("HOLDER_STATE"), F.col("CUST_ZIP").alias("HOLDER_ZIP"),
+                 F.col("VALID_FROM").alias("VERSION_FROM")).alias("V"))
+    w = (Window.partitionBy("CREDIT_CARD_NO").orderBy("T", "KIND")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    merged = day_rows.unionByName(version_rows).withColumn("LATEST", F.last("V", ignorenulls=True).over(w))
+    return merged.filter(F.col("KIND") == 0).select("CREDIT_CARD_NO", "TIMEID", "LATEST.*")
+
+
+def _version_struct_type(history: DataFrame) -> str:
+    t = {f.name: f.dataType.simpleString() for f in history.schema.fields}
+    return (f"struct<HOLDER_SSN:{t['SSN']},HOLDER_CITY:{t['CUST_CITY']},HOLDER_STATE:{t['CUST_STATE']},"
+            f"HOLDER_ZIP:{t['CUST_ZIP']},VERSION_FROM:{t['VALID_FROM']}>")
+
 
 def attach_holder_as_of(txns: DataFrame, history: DataFrame) -> DataFrame:
     """Each transaction with the version of its card's holder record valid at the end of
-    the purchase day: the latest VALID_FROM before midnight UTC of the next day.
+    the purchase day (NULL holder columns for a NULL or impossible day, or no version).
 
-    History versions are intervals [VALID_FROM, VALID_TO), so the version wanted is the one
-    whose interval contains the day's end; the join is an equi-join on the card with an
-    interval condition that matches at most one version, and needs no ranking afterwards.
-    """
-    d = timeid_date(F.col("TIMEID"))
-    t = txns.withColumn("__end", F.timestamp_seconds((F.unix_date(d).cast("long") + 1) * 86400))
-    h = history.select(F.col("CREDIT_CARD_NO").alias("H_CARD"), "VALID_FROM", "VALID_TO",
-                       F.col("SSN").alias("HOLDER_SSN"), F.col("CUST_CITY").alias("HOLDER_CITY"),
-                       F.col("CUST_STATE").alias("HOLDER_STATE"), F.col("CUST_ZIP").alias("HOLDER_ZIP"))
-    cond = ((t["CREDIT_CARD_NO"] == h["H_CARD"]) & (h["VALID_FROM"] < t["__end"])
-            & (h["VALID_TO"].isNull() | (h["VALID_TO"] >= t["__end"])))
-    return t.join(h, cond, "left").select(
-        "TRANSACTION_ID", "CREDIT_CARD_NO", "TIMEID", "TRANSACTION_VALUE", "HOLDER_SSN", "HOLDER_CITY",
-        "HOLDER_STATE", "HOLDER_ZIP", F.col("VALID_FROM").alias("VERSION_FROM"))
+    Versions are resolved once per distinct (card, day), then joined back to the
+    transactions on those two columns, so a busy card's rows are spread over its days."""
+    days = txns.select("CREDIT_CARD_NO", "TIMEID").distinct()
+    per_day = holder_version_per_day(days, history)
+    return (txns.join(per_day, ["CREDIT_CARD_NO", "TIMEID"], "left")
+                .select("TRANSACTION_ID", "CREDIT_CARD_NO", "TIMEID", "TRANSACTION_VALUE", *_HOLDER_FIELDS))
