@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cardmart.functions import lateness_days, purchase_date, timeid, year_month
 from cardmart.operators.billing import money_sum
+from cardmart.operators.cleaning import clean_transactions
 from cardmart.operators.current import current_transactions
 from cardmart.schemas import CARD_TXN_RAW
 from cardmart.sources.snapshots import path_exists
@@ -28,9 +29,13 @@ class TransactionStore:
         self.root = root.rstrip("/")
         self.log = DeliveryLog(spark, f"{self.root}/deliveries", CARD_TXN_RAW)
 
-    def current(self, before_batch: int | None = None) -> DataFrame:
-        """Current transactions: one cleaned row per id, its latest delivery."""
-        return current_transactions(self.log.read(before_batch))
+    def current(self, before_batch: int | None = None, ids: DataFrame | None = None) -> DataFrame:
+        """Current transactions: one cleaned row per id, its latest delivery; only of the
+        ``ids`` given (deduplication is per id, so filtering first gives the same rows)."""
+        log = self.log.read(before_batch)
+        if ids is not None:
+            log = log.join(ids, "TRANSACTION_ID", "left_semi")
+        return current_transactions(log)
 
     def output_path(self, table: str, batch_id: int) -> str:
         return f"{self.root}/{table}/batch_id={batch_id:012d}"
@@ -48,7 +53,7 @@ def _affected_keys(store: TransactionStore, batch: DataFrame, batch_id: int, key
     """Keys touched by a batch: those of its rows and those of the versions they replace."""
     new = with_keys(current_transactions(batch))
     ids = new.select("TRANSACTION_ID").distinct()
-    old = with_keys(store.current(before_batch=batch_id).join(ids, "TRANSACTION_ID", "left_semi"))
+    old = with_keys(store.current(before_batch=batch_id, ids=ids))
     return new.select(*keys).unionByName(old.select(*keys)).dropna().distinct()
 
 
@@ -72,7 +77,10 @@ def _emit_updates(store: TransactionStore, batch: DataFrame, batch_id: int, tabl
     """Recompute the aggregate for the keys the batch touched and write them as this
     batch's updated rows (a key whose rows all moved away is emitted with zero counts)."""
     touched = _affected_keys(store, batch, batch_id, keys, with_keys)
-    current = with_keys(store.current()).join(touched, keys, "left_semi")
+    # Ids whose current version can fall in a touched key: those with any delivery there.
+    candidates = (with_keys(clean_transactions(store.log.read())).join(touched, keys, "left_semi")
+                  .select("TRANSACTION_ID").distinct())
+    current = with_keys(store.current(ids=candidates)).join(touched, keys, "left_semi")
     rows = aggregate(current)
     gone = touched.join(rows.select(*keys), keys, "left_anti")
     zero = {c: F.lit(0).cast(rows.schema[c].dataType) for c in rows.columns
@@ -151,9 +159,17 @@ def run_velocity_alerts(spark: SparkSession, source: str, store_root: str,
     store = TransactionStore(spark, store_root)
 
     def emit(batch, batch_id):
-        before = velocity_alerts(store.log.read(before_batch=batch_id)).select("CREDIT_CARD_NO", "TIMEID")
-        after = velocity_alerts(store.log.read(before_batch=batch_id + 1))
-        new = after.join(before, ["CREDIT_CARD_NO", "TIMEID"], "left_anti")
+        pair = ["CREDIT_CARD_NO", "TIMEID"]
+        touched = batch.select("CREDIT_CARD_NO", timeid(F.col("YEAR"), F.col("MONTH"), F.col("DAY")).alias("TIMEID")) \
+            .dropna().distinct()
+
+        def pairs_of(log):
+            keyed = log.withColumn("__t", timeid(F.col("YEAR"), F.col("MONTH"), F.col("DAY")))
+            return keyed.join(touched.withColumnRenamed("TIMEID", "__t"), ["CREDIT_CARD_NO", "__t"], "left_semi").drop("__t")
+
+        before = velocity_alerts(pairs_of(store.log.read(before_batch=batch_id))).select(*pair)
+        after = velocity_alerts(pairs_of(store.log.read(before_batch=batch_id + 1)))
+        new = after.join(before, pair, "left_anti")
         new.select("CREDIT_CARD_NO", "TIMEID", "ALERT_AT").write.mode("overwrite") \
             .parquet(store.output_path("alerts", batch_id))
 
