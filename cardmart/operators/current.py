@@ -65,3 +65,26 @@ def current_transactions(raw_txn: DataFrame) -> DataFrame:
     """One cleaned row per TRANSACTION_ID: its latest delivery. Deduplicating before cleaning
     gives the same rows as cleaning first, with less work."""
     return clean_transactions(latest_deliveries(raw_txn))
+
+
+# Holder fields tracked by the change log, in output order.
+TRACKED_FIELDS = ["SSN", "FIRST_NAME", "LAST_NAME", "FULL_STREET_ADDRESS", "CUST_CITY", "CUST_STATE", "CUST_ZIP",
+                  "CUST_PHONE", "CUST_EMAIL"]
+
+
+def holder_change_log(history: DataFrame) -> DataFrame:
+    """One row per tracked field that differs (NULL-safe) between consecutive versions of a
+    card's holder record: the new version's start, the field, and old and new values as
+    text. A card's first version has no changes."""
+    w = Window.partitionBy("CREDIT_CARD_NO").orderBy("VALID_FROM")
+    prev = history.select("CREDIT_CARD_NO", "VALID_FROM", *TRACKED_FIELDS,
+                          F.lag("VALID_FROM").over(w).alias("__prev_from"),
+                          *[F.lag(c).over(w).alias(f"__prev_{c}") for c in TRACKED_FIELDS])
+    changes = F.array(*[F.struct(F.lit(c).alias("FIELD"), F.col(f"__prev_{c}").cast("string").alias("OLD_VALUE"),
+                                 F.col(c).cast("string").alias("NEW_VALUE"),
+                                 (~F.col(c).eqNullSafe(F.col(f"__prev_{c}"))).alias("CHANGED"))
+                        for c in TRACKED_FIELDS])
+    return (prev.filter(F.col("__prev_from").isNotNull())
+                .select("CREDIT_CARD_NO", F.col("VALID_FROM").alias("CHANGED_AT"), F.explode(changes).alias("C"))
+                .filter("C.CHANGED")
+                .select("CREDIT_CARD_NO", "CHANGED_AT", "C.FIELD", "C.OLD_VALUE", "C.NEW_VALUE"))

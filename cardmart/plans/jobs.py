@@ -40,6 +40,12 @@ def cardholder_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return persist(spark, history_of(raw(spark, data_dir, "cardholder")), "cardholder_history")
 
 
+def holder_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field-level changes between consecutive versions of each card's holder record."""
+    from cardmart.operators.current import holder_change_log as changes_of
+    return changes_of(history_of(raw(spark, data_dir, "cardholder")))
+
+
 def transactions_with_holder_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     from cardmart.operators.asof import attach_holder_as_of
     hist = history_of(raw(spark, data_dir, "cardholder"))
