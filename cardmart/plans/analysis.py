@@ -10,43 +10,53 @@ from cardmart.plans.inputs import holders, persist, raw, table_root, transaction
 
 
 def approx_distinct_cards_per_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct cards used at each branch (HyperLogLog++, 1% error)."""
     return approx.approx_distinct_cards_per_branch(transactions(spark, data_dir))
 
 
 def approx_monthly_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct active cards per month (HyperLogLog++, 1% error)."""
     return approx.approx_monthly_active_cards(transactions(spark, data_dir))
 
 
 def approx_spend_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile amounts per standard type."""
     return approx.approx_spend_quantiles_by_type(transactions(spark, data_dir))
 
 
 def approx_heavy_hitter_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards carrying at least one percent of all transactions, with their counts."""
     return approx.heavy_hitter_cards(transactions(spark, data_dir))
 
 
 def sample_transactions_by_type(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A reproducible one-percent sample of transactions within each standard type."""
     return approx.sample_by_type(transactions(spark, data_dir), seed=seed)
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holder cards grouped by shared SSN, email or phone, transitively; written as a table."""
     return persist(spark, identity.identity_clusters(holders(spark, data_dir)), "identity_clusters")
 
 
 def duplicate_person_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holder records with different SSNs that share a name, address or email block."""
     return analytics.duplicate_person_candidates(holders(spark, data_dir))
 
 
 def spend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending segments of holder cards (k-means on spend level, activity and type mix)."""
     return persist(spark, analytics.spend_segments(holders(spark, data_dir), transactions(spark, data_dir)),
                    "spend_segments")
 
 
 def spend_forecast_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's spend per standard type from the trend and seasonality of the history."""
     return analytics.spend_forecast_by_type(transactions(spark, data_dir))
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An unusualness score for every current transaction, with its components."""
     return analytics.transaction_anomaly_scores(transactions(spark, data_dir), raw(spark, data_dir, "branch_office"))
 
 
@@ -60,6 +70,7 @@ def loan_approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_model_path(spark: SparkSession) -> str:
+    """A fresh versioned folder for a fitted loan model."""
     import time
     import uuid
     return f"{table_root(spark, 'loan_approval_model')}/v={time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"

@@ -47,6 +47,7 @@ def holder_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transactions_with_holder_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current transaction with the holder version valid on its purchase day."""
     from cardmart.operators.asof import attach_holder_as_of
     hist = history_of(raw(spark, data_dir, "cardholder"))
     return attach_holder_as_of(transactions(spark, data_dir), hist)
@@ -55,16 +56,19 @@ def transactions_with_holder_as_of(spark: SparkSession, data_dir: str) -> DataFr
 # Loads ---------------------------------------------------------------------------------
 
 def load_cardholders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean every delivered holder row, write the cleaned table and append it to the warehouse."""
     from cardmart.plans.loads import load_table
     return load_table(spark, clean_cardholders(raw(spark, data_dir, "cardholder")), "customer")
 
 
 def load_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean every branch row (ZIP default, phone format), write it and append it to the warehouse."""
     from cardmart.plans.loads import load_table
     return load_table(spark, branches(spark, data_dir), "branch")
 
 
 def load_card_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean every delivered transaction (day key, cents), write it and append it to the warehouse."""
     from cardmart.plans.loads import load_table
     return load_table(spark, clean_transactions(raw(spark, data_dir, "card_txn")), "credit_card")
 
@@ -79,6 +83,7 @@ def partitioned_transaction_store(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def masked_transaction_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current transactions for analysts: card masked to its last four, no SSN; written as an export."""
     from cardmart.functions import mask_card
     t = transactions(spark, data_dir)
     out = t.select("TRANSACTION_ID", mask_card(F.col("CREDIT_CARD_NO")).alias("CARD_MASKED"),
@@ -89,26 +94,31 @@ def masked_transaction_export(spark: SparkSession, data_dir: str) -> DataFrame:
 # Lookups -------------------------------------------------------------------------------
 
 def cardholder_details(spark: SparkSession, data_dir: str, card_no: str = EXAMPLE_CARD) -> DataFrame:
+    """The current holder record of one card."""
     return lookups.cardholder_details(holders(spark, data_dir), card_no)
 
 
 def zip_month_transactions(spark: SparkSession, data_dir: str, zip_code: str = EXAMPLE_ZIP,
                            year=EXAMPLE_YEAR, month=EXAMPLE_MONTH) -> DataFrame:
+    """Transactions that holders living in one ZIP made in one month, newest day first."""
     return lookups.zip_month_transactions(holders(spark, data_dir), transactions(spark, data_dir),
                                           zip_code, year, month)
 
 
 def transactions_in_month(spark: SparkSession, data_dir: str, year=EXAMPLE_YEAR,
                           month=EXAMPLE_MONTH) -> DataFrame:
+    """Current transactions of one calendar month (impossible days count in their stated month)."""
     return lookups.transactions_in_month(transactions(spark, data_dir), year, month)
 
 
 def cardholder_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current holders joined to current transactions on SSN."""
     return lookups.cardholder_transactions(holders(spark, data_dir), transactions(spark, data_dir))
 
 
 def card_statement(spark: SparkSession, data_dir: str, card_no: str = EXAMPLE_CARD,
                    date_from="20220101", date_to="20220331") -> DataFrame:
+    """One card's transactions between two days, both included, newest first."""
     return lookups.card_statement(transactions(spark, data_dir), card_no, date_from, date_to)
 
 
@@ -116,29 +126,35 @@ def card_statement(spark: SparkSession, data_dir: str, card_no: str = EXAMPLE_CA
 
 def monthly_bill(spark: SparkSession, data_dir: str, card_no: str = EXAMPLE_CARD,
                  year=EXAMPLE_YEAR, month=EXAMPLE_MONTH) -> DataFrame:
+    """One card's bill for one month, per SSN that used the card."""
     return billing.monthly_bill(transactions(spark, data_dir), card_no, year, month)
 
 
 def card_monthly_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every card's bill for every month, written as the bill table."""
     return persist(spark, billing.card_monthly_bills(transactions(spark, data_dir)), "card_monthly_bills")
 
 
 # Requests ------------------------------------------------------------------------------
 
 def validate_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-formedness flags for every lookup request."""
     return requests.validate_lookup_requests(raw(spark, data_dir, "lookup_request"))
 
 
 def batch_zip_month_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every well-formed ZIP-and-month request answered in one run."""
     return requests.batch_zip_month_lookups(raw(spark, data_dir, "lookup_request"),
                                             holders(spark, data_dir), transactions(spark, data_dir))
 
 
 def batch_card_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every well-formed card-and-date-range request answered in one run."""
     return requests.batch_card_statements(raw(spark, data_dir, "lookup_request"), transactions(spark, data_dir))
 
 
 def batch_monthly_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every well-formed monthly-bill request answered in one run."""
     return requests.batch_monthly_bills(raw(spark, data_dir, "lookup_request"), transactions(spark, data_dir))
 
 
@@ -147,12 +163,14 @@ def batch_monthly_bills(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_cardholder_field(spark: SparkSession, data_dir: str, card_no: str = EXAMPLE_CARD,
                             field: str = "CUST_CITY", value: str | None = "Springfield",
                             as_of=EXAMPLE_AS_OF) -> DataFrame:
+    """Set one field of one card's holder record, stamp it, and save a new holder snapshot."""
     out = updates.update_cardholder_field(holders(spark, data_dir), card_no, field, value, as_of)
     return persist(spark, out, "current_cardholders")
 
 
 def reassign_card_number(spark: SparkSession, data_dir: str, old_card: str = EXAMPLE_CARD,
                          new_card: str = "5003253194392081", as_of=EXAMPLE_AS_OF) -> DataFrame:
+    """Give a holder a new card number (refusing numbers already held) and save a new snapshot."""
     out = updates.reassign_card_number(holders(spark, data_dir), old_card, new_card, as_of)
     return persist(spark, out, "current_cardholders")
 
@@ -164,6 +182,7 @@ def apply_cardholder_edits(spark: SparkSession, data_dir: str, as_of=EXAMPLE_AS_
 
 
 def cardholder_edit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every requested edit, whether the batch applied it and why not."""
     return updates.cardholder_edit_audit(holders(spark, data_dir), raw(spark, data_dir, "cardholder_edit"))
 
 
@@ -179,121 +198,149 @@ def quarantine_bad_transactions(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def transaction_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions delivered again with a change: first and winning amounts."""
     return quality.transaction_corrections(raw(spark, data_dir, "card_txn"))
 
 
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current transactions whose SSN belongs to no current holder."""
     return quality.orphan_transactions(holders(spark, data_dir), transactions(spark, data_dir))
 
 
 def card_holder_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current transactions on a holder's card under another SSN."""
     return quality.card_holder_mismatch(holders(spark, data_dir), transactions(spark, data_dir))
 
 
 def shared_ssn_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SSNs that hold two or more cards."""
     return quality.shared_ssn_holders(holders(spark, data_dir))
 
 
 def invalid_card_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card numbers, in holder records or transactions, that are malformed or fail Luhn."""
     return quality.invalid_card_numbers(holders(spark, data_dir), transactions(spark, data_dir))
 
 
 def cardholder_contact_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usability of each current holder's ZIP, phone, email and name."""
     return quality.cardholder_contact_quality(holders(spark, data_dir))
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, NULLs and exact distinct values of every column of every raw table."""
     parts = [quality.profile_table(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"), name)
              for name in RAW_SCHEMAS]
     return reduce(DataFrame.unionByName, parts)
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late deliveries land, per purchase month."""
     return quality.late_arrival_report(raw(spark, data_dir, "card_txn"))
 
 
 # Reports -------------------------------------------------------------------------------
 
 def transaction_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions per type text, largest first."""
     return reports.transaction_type_counts(transactions(spark, data_dir))
 
 
 def top_states_by_cardholders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten states with the most holders."""
     return reports.top_states_by_cardholders(holders(spark, data_dir))
 
 
 def top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten (SSN, first name) groups with the highest spend."""
     return reports.top_spenders(holders(spark, data_dir), transactions(spark, data_dir))
 
 
 def monthly_spend_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend, transactions and active cards per holder state and month."""
     return reports.monthly_spend_by_state(holders(spark, data_dir), transactions(spark, data_dir))
 
 
 def type_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend per month with one column per standard type."""
     return reports.type_month_pivot(transactions(spark, data_dir))
 
 
 def spend_rollup_state_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend per holder city with state subtotals and a grand total."""
     return reports.spend_rollup_state_city(holders(spark, data_dir), transactions(spark, data_dir))
 
 
 def branch_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, spend and active cards per branch and month."""
     return reports.branch_monthly_activity(raw(spark, data_dir, "branch_office"), transactions(spark, data_dir))
 
 
 def top_spenders_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three highest-spending cards in each holder state."""
     return reports.top_spenders_per_state(holders(spark, data_dir), transactions(spark, data_dir))
 
 
 def type_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each standard type's share of spend within each holder state."""
     return reports.type_share_by_state(holders(spark, data_dir), transactions(spark, data_dir))
 
 
 def weekday_spend_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend and transactions per ISO day of week."""
     return reports.weekday_spend_pattern(transactions(spark, data_dir))
 
 
 def customer_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per holder card: counts, totals, average, first and last day, type variety."""
     return reports.customer_spend_summary(holders(spark, data_dir), transactions(spark, data_dir))
 
 
 def running_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card and month: spend, running total and change from the previous month."""
     return reports.running_monthly_spend(transactions(spark, data_dir))
 
 
 def dormant_cards(spark: SparkSession, data_dir: str, as_of: str = "20231231", days: int = 90) -> DataFrame:
+    """Holder cards with no purchase in the last N days before a reference day."""
     return reports.dormant_cards(holders(spark, data_dir), transactions(spark, data_dir), as_of, days)
 
 
 def spend_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions more than three standard deviations above their card's mean."""
     return reports.spend_outliers(transactions(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active cards per month since each card's first purchase month."""
     return reports.cohort_retention(transactions(spark, data_dir))
 
 
 # Loans ---------------------------------------------------------------------------------
 
 def loan_app_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loan table without repeats, written as a new snapshot."""
     return persist(spark, loans.loan_app_snapshot(raw(spark, data_dir, "loan_app")), "loan_application")
 
 
 def loan_approval_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval counts and rates per loan purpose and credit-score band."""
     return loans.loan_approval_rates(raw(spark, data_dir, "loan_app"))
 
 
 def loan_applicant_card_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card holders' loan applications with their card spend in the year before."""
     return loans.loan_applicant_card_activity(raw(spark, data_dir, "loan_app"), holders(spark, data_dir),
                                               transactions(spark, data_dir))
 
 
 def loan_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan-feed fetches that gave no usable page, with the reason; written with raw bodies."""
     q = persist(spark, loans.loan_feed_quarantine(raw(spark, data_dir, "loan_page")), "loan_feed_quarantine")
     return q.select("URL", "FETCHED_AT", "HTTP_STATUS", "REASON", "RECOVERED")
 
 
 def loan_feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan-feed fields that are missing, unexpected or of the wrong JSON type."""
     return loans.loan_feed_schema_drift(raw(spark, data_dir, "loan_page"))
 

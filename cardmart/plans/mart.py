@@ -12,6 +12,7 @@ from cardmart.plans.inputs import persist
 
 
 def card_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole mart build and return the rows each step produced."""
     steps = [
         ("load_cardholders", jobs.load_cardholders(spark, data_dir)),
         ("load_branches", jobs.load_branches(spark, data_dir)),

@@ -19,6 +19,7 @@ from cardmart.streaming import transactions as txn_stream
 
 
 def _store(spark: SparkSession, job: str, source: str) -> str:
+    """The store folder of a job for one source."""
     return f"{table_root(spark, job)}/{hashlib.sha1(source.encode()).hexdigest()[:12]}"
 
 
@@ -28,6 +29,7 @@ PAGE_FILES = "loan_page*.parquet"
 
 
 def _txn_source(data_dir: str) -> str:
+    """The folder where transaction deliveries land."""
     return data_dir.rstrip("/")
 
 
@@ -40,30 +42,35 @@ def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live per-day, per-type counts and spend; each batch writes the rows it changed."""
     src = _txn_source(data_dir)
-    return txn_stream.run_daily_type_counts(spark, src, _store(spark, "daily_type_counts", src + TXN_FILES),
-                            file_pattern=TXN_FILES)
+    store = _store(spark, "daily_type_counts", src + TXN_FILES)
+    return txn_stream.run_daily_type_counts(spark, src, store, file_pattern=TXN_FILES)
 
 
 def stream_card_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live month-to-date balance per card; each batch writes the balances it changed."""
     src = _txn_source(data_dir)
-    return txn_stream.run_card_balances(spark, src, _store(spark, "card_balances", src + TXN_FILES),
-                            file_pattern=TXN_FILES)
+    store = _store(spark, "card_balances", src + TXN_FILES)
+    return txn_stream.run_card_balances(spark, src, store, file_pattern=TXN_FILES)
 
 
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts when a card reaches eight purchases on one day, emitted once each."""
     src = _txn_source(data_dir)
-    return txn_stream.run_velocity_alerts(spark, src, _store(spark, "velocity_alerts", src + TXN_FILES),
-                            file_pattern=TXN_FILES)
+    store = _store(spark, "velocity_alerts", src + TXN_FILES)
+    return txn_stream.run_velocity_alerts(spark, src, store, file_pattern=TXN_FILES)
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries landing 30 or more days after the purchase day, diverted to a side table."""
     src = _txn_source(data_dir)
-    return txn_stream.run_late_rows(spark, src, _store(spark, "late_rows", src + TXN_FILES),
-                            file_pattern=TXN_FILES)
+    store = _store(spark, "late_rows", src + TXN_FILES)
+    return txn_stream.run_late_rows(spark, src, store, file_pattern=TXN_FILES)
 
 
 def stream_loan_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous loan-feed ingest with the same result as the batch ingest."""
     src = data_dir.rstrip("/")
     out = loan_stream.run_loan_feed_stream(spark, src, _store(spark, "loan_feed_stream", src + PAGE_FILES),
                                            file_pattern=PAGE_FILES)
