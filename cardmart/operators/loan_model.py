@@ -38,7 +38,7 @@ def build_pipeline(seed: int = 7) -> Pipeline:
     imp = Imputer(inputCols=NUMERIC, outputCols=[f"{c}_FILLED" for c in NUMERIC], strategy="median")
     vec = VectorAssembler(inputCols=[f"{c}_OHE" for c in CATEGORICAL] + [f"{c}_FILLED" for c in NUMERIC]
                           + [f"{c}_MISSING" for c in NUMERIC], outputCol="FEATURES")
-    gbt = GBTClassifier(featuresCol="FEATURES", labelCol="LABEL", maxIter=60, maxDepth=4, stepSize=0.1,
+    gbt = GBTClassifier(featuresCol="FEATURES", labelCol="LABEL", maxIter=40, maxDepth=4, stepSize=0.15,
                         subsamplingRate=0.8, seed=seed)
     return Pipeline(stages=[*idx, ohe, imp, vec, gbt])
 

@@ -46,8 +46,9 @@ def duplicate_person_candidates(spark: SparkSession, data_dir: str) -> DataFrame
 
 def spend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending segments of holder cards (k-means on spend level, activity and type mix)."""
-    return persist(spark, analytics.spend_segments(holders(spark, data_dir), transactions(spark, data_dir)),
-                   "spend_segments")
+    features = persist(spark, analytics.card_spend_features(holders(spark, data_dir), transactions(spark, data_dir)),
+                       "card_spend_features")
+    return persist(spark, analytics.spend_segments(features), "spend_segments")
 
 
 def spend_forecast_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,19 @@ class DeliveryLog:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.batch_path(batch_id))
 
+    def batch_ids(self) -> list[int]:
+        """Ids of the batches written so far (committed or not)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+
+    def has_batches_before(self, batch_id: int) -> bool:
+        return any(b < batch_id for b in self.batch_ids())
+
     def read(self, before_batch: int | None = None) -> DataFrame:
         """All logged rows, optionally only of batches before ``before_batch``."""
         if not path_exists(self.spark, self.root):

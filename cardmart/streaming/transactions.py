@@ -76,6 +76,11 @@ def _emit_updates(store: TransactionStore, batch: DataFrame, batch_id: int, tabl
                   with_keys=lambda df: df) -> None:
     """Recompute the aggregate for the keys the batch touched and write them as this
     batch's updated rows (a key whose rows all moved away is emitted with zero counts)."""
+    if not store.log.has_batches_before(batch_id):
+        # Nothing came before: the batch's own current rows are the whole state.
+        aggregate(with_keys(current_transactions(batch))).write.mode("overwrite") \
+            .parquet(store.output_path(table, batch_id))
+        return
     touched = _affected_keys(store, batch, batch_id, keys, with_keys)
     # Ids whose current version can fall in a touched key: those with any delivery there.
     candidates = (with_keys(clean_transactions(store.log.read())).join(touched, keys, "left_semi")
@@ -167,9 +172,12 @@ def run_velocity_alerts(spark: SparkSession, source: str, store_root: str,
             keyed = log.withColumn("__t", timeid(F.col("YEAR"), F.col("MONTH"), F.col("DAY")))
             return keyed.join(touched.withColumnRenamed("TIMEID", "__t"), ["CREDIT_CARD_NO", "__t"], "left_semi").drop("__t")
 
-        before = velocity_alerts(pairs_of(store.log.read(before_batch=batch_id))).select(*pair)
         after = velocity_alerts(pairs_of(store.log.read(before_batch=batch_id + 1)))
-        new = after.join(before, pair, "left_anti")
+        if store.log.has_batches_before(batch_id):
+            before = velocity_alerts(pairs_of(store.log.read(before_batch=batch_id))).select(*pair)
+            new = after.join(before, pair, "left_anti")
+        else:
+            new = after
         new.select("CREDIT_CARD_NO", "TIMEID", "ALERT_AT").write.mode("overwrite") \
             .parquet(store.output_path("alerts", batch_id))
 
