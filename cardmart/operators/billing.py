@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.functions import year_month
+from cardmart.operators.lookups import day_range_filter
 from cardmart.operators.params import month_bounds
 
 
@@ -18,7 +19,7 @@ def money_sum(c: str | Column) -> Column:
 def monthly_bill(txns: DataFrame, card_no: str, year, month) -> DataFrame:
     """One card's bill for one month, one row per CUST_SSN that used it (NULL its own row)."""
     lo, hi = month_bounds(year, month)
-    return (txns.filter((F.col("CREDIT_CARD_NO") == F.lit(card_no)) & F.col("TIMEID").between(lo, hi))
+    return (txns.filter((F.col("CREDIT_CARD_NO") == F.lit(card_no)) & day_range_filter(txns, lo, hi))
                 .groupBy("CREDIT_CARD_NO", "CUST_SSN")
                 .agg(money_sum("TRANSACTION_VALUE").alias("BILL_AMOUNT"),
                      F.count(F.lit(1)).alias("TRANSACTION_COUNT")))

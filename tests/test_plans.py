@@ -52,10 +52,16 @@ def test_month_filter_prunes_partitioned_store(spark, data_dirs):
     assert month.count() == transactions_in_month(transactions(spark, data_dirs["sf0.001"]), 2022, 3).count()
 
 
-def test_month_lookup_pushes_filter_to_stored_table(spark, data_dirs):
+def test_month_lookup_prunes_stored_table(spark, data_dirs):
     stored = jobs.partitioned_transaction_store(spark, data_dirs["sf0.001"])
     text = transactions_in_month(stored, 2022, 3)._jdf.queryExecution().executedPlan().treeString()
     assert "PushedFilters: [IsNotNull(TIMEID), GreaterThanOrEqual(TIMEID,20220301)" in text
+    assert "PartitionFilters: [isnotnull(YEAR_MONTH" in text and "202203" in text
+    from cardmart.operators.lookups import card_statement
+    stmt = card_statement(stored, "5003253194392073", "20220115", "2022-02-10")
+    assert "PartitionFilters: [isnotnull(YEAR_MONTH" in stmt._jdf.queryExecution().executedPlan().treeString()
+    plain = card_statement(transactions(spark, data_dirs["sf0.001"]), "5003253194392073", "20220115", "2022-02-10")
+    assert sorted(r[0] for r in stmt.collect()) == sorted(r[0] for r in plain.collect())
 
 
 def test_stream_source_is_a_stream(spark, data_dirs):

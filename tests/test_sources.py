@@ -83,3 +83,24 @@ def test_snapshots_are_versioned_and_only_committed_versions_read(spark, tmp_pat
     os.makedirs(os.path.join(root, "v=99999999999999999999-partial"))
     assert len(complete_versions(spark, root)) == 2
     assert sorted(r[0] for r in read_snapshot(spark, root).collect()) == [2, 3]
+
+
+def test_parse_payloads_with_and_without_schema(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from cardmart.sources.http import archive_payloads
+    from cardmart.sources.json_files import parse_json_payloads
+    # Made-up response bodies, one indented over several lines.
+    payloads = spark.createDataFrame([("u1", '[\n {"id": 1, "note": "say \\"hi\\""},\n {"id": 2}\n]'),
+                                      ("u2", '[{"id": 3, "extra": true}]')], "URL string, BODY string")
+    path = str(tmp_path / "archive")
+    archive_payloads(payloads, path)
+    replay = spark.read.parquet(path)
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("note", T.StringType())])
+    typed = sorted((r["id"], r["note"]) for r in parse_json_payloads(replay, schema).collect())
+    assert typed == [(1, 'say "hi"'), (2, None), (3, None)]
+    inferred = parse_json_payloads(replay)
+    assert set(inferred.columns) == {"id", "note", "extra"} and inferred.count() == 3
+    bad = spark.createDataFrame([("u3", "<html>busy</html>")], "URL string, BODY string")
+    with pytest.raises(Exception):
+        parse_json_payloads(bad, schema).collect()
