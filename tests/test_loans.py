@@ -81,3 +81,21 @@ def test_approval_rates_and_bands(spark):
         df = df.withColumn(c, F.lit(None).cast(t))
     got = {(r["LOAN_PURPOSE"], r["SCORE_BAND"]): (r["APPLICATIONS"], r["APPROVED"]) for r in loans.loan_approval_rates(df).collect()}
     assert got == {("auto", "<580"): (1, 1), ("auto", "580-669"): (1, 0), ("auto", "800+"): (1, 1), (None, "unknown"): (1, 1)}
+
+
+def test_fetch_then_ingest_skips_ingested_urls_on_rerun(spark, tmp_path):
+    from cardmart.plans.loan_feed import fetch_and_ingest
+    pages_dir = tmp_path / "pages"
+    pages_dir.mkdir()
+    (pages_dir / "p1.json").write_text(GOOD)
+    (pages_dir / "p2.json").write_text('[{"APPLICATION_ID": "B1", "APPLICATION_STATUS": "Approved"}]')
+    urls = spark.createDataFrame([((pages_dir / n).as_uri(),) for n in ("p1.json", "p2.json", "p3.json")], "URL string")
+    root = str(tmp_path / "feed")
+    fetch_and_ingest(spark, urls, root, "r1", retries=0, backoff=0.0)
+    assert sorted(r[0] for r in loan_table(spark, root).select("APPLICATION_ID").collect()) == ["A1", "A2", "B1"]
+    assert quarantine_table(spark, root).filter("REASON = 'transport_error'").count() == 1
+    (pages_dir / "p3.json").write_text('[{"APPLICATION_ID": "C1"}]')
+    fetch_and_ingest(spark, urls, root, "r2", retries=0, backoff=0.0)
+    assert sorted(r[0] for r in loan_table(spark, root).select("APPLICATION_ID").collect()) == ["A1", "A2", "B1", "C1"]
+    second = spark.read.parquet(f"{root}/raw_responses/batch=r2")
+    assert [r[0] for r in second.select("URL").collect()] == [(pages_dir / "p3.json").as_uri()]
