@@ -16,16 +16,26 @@ from cardmart.sources.snapshots import path_exists
 
 
 class DeliveryLog:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    """``partition_expr``, when given, is a text column computed from each row by which
+    every batch is partitioned (stored as ``PART``, prefixed so its values stay text), so
+    reads limited to some values prune the files."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_expr=None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.partition_expr = partition_expr
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.root}/batch_id={batch_id:012d}"
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.batch_path(batch_id))
+        out = rows.select(*self.schema.fieldNames())
+        writer = out.write.mode("overwrite")
+        if self.partition_expr is not None:
+            part = F.concat(F.lit("p"), self.partition_expr)
+            writer = out.withColumn("PART", part).write.mode("overwrite").partitionBy("PART")
+        writer.parquet(self.batch_path(batch_id))
 
     def batch_ids(self) -> list[int]:
         """Ids of the batches written so far (committed or not)."""
@@ -40,13 +50,21 @@ class DeliveryLog:
     def has_batches_before(self, batch_id: int) -> bool:
         return any(b < batch_id for b in self.batch_ids())
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """All logged rows, optionally only of batches before ``before_batch``."""
+    def read(self, before_batch: int | None = None, parts: list | None = None) -> DataFrame:
+        """All logged rows, optionally only of batches before ``before_batch`` and of the
+        partition values ``parts`` (None values included when listed)."""
         if not path_exists(self.spark, self.root):
             return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.parquet(self.root)
+        df = self.spark.read.option("basePath", self.root).parquet(self.root)
         if before_batch is not None:
             df = df.filter(F.col("batch_id") < F.lit(before_batch))
+        if parts is not None and self.partition_expr is not None:
+            part = F.col("PART")
+            known = [f"p{p}" for p in parts if p is not None]
+            cond = part.isin(*known) if known else F.lit(False)
+            if any(p is None for p in parts):
+                cond = cond | part.isNull()
+            df = df.filter(cond)
         return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
 
 

@@ -21,13 +21,19 @@ from cardmart.sources.snapshots import path_exists
 from cardmart.streaming.delivery_log import DeliveryLog, run_to_completion, stream_source
 
 
+def purchase_month():
+    """The billing month ('yyyyMM') of a raw delivery, as the cleaned row will have it."""
+    return year_month(timeid(F.col("YEAR"), F.col("MONTH"), F.col("DAY")))
+
+
 class TransactionStore:
-    """The current-transaction store: a delivery log plus views derived from it."""
+    """The current-transaction store: a delivery log, partitioned by purchase month so a
+    batch's recomputation reads only the months it touched, plus views derived from it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log = DeliveryLog(spark, f"{self.root}/deliveries", CARD_TXN_RAW)
+        self.log = DeliveryLog(spark, f"{self.root}/deliveries", CARD_TXN_RAW, purchase_month())
 
     def current(self, before_batch: int | None = None, ids: DataFrame | None = None) -> DataFrame:
         """Current transactions: one cleaned row per id, its latest delivery; only of the
@@ -72,6 +78,13 @@ def card_balances(current: DataFrame) -> DataFrame:
                         F.max("LOADED_AT").alias("LAST_LOADED_AT")))
 
 
+def touched_month_rows(touched: DataFrame, keys) -> DataFrame:
+    """The billing month of each touched key (from its day key or its month)."""
+    if "YEAR_MONTH" in keys:
+        return touched.select("YEAR_MONTH")
+    return touched.select(year_month(F.col("TIMEID")).alias("YEAR_MONTH"))
+
+
 def _emit_updates(store: TransactionStore, batch: DataFrame, batch_id: int, table: str, keys, aggregate,
                   with_keys=lambda df: df) -> None:
     """Recompute the aggregate for the keys the batch touched and write them as this
@@ -83,7 +96,10 @@ def _emit_updates(store: TransactionStore, batch: DataFrame, batch_id: int, tabl
         return
     touched = _affected_keys(store, batch, batch_id, keys, with_keys)
     # Ids whose current version can fall in a touched key: those with any delivery there.
-    candidates = (with_keys(clean_transactions(store.log.read())).join(touched, keys, "left_semi")
+    # Keys carry their day or month, so only the touched months of the log are read; the
+    # list of months is small (one per calendar month of data at most).
+    months = [r[0] for r in touched_month_rows(touched, keys).distinct().collect()]
+    candidates = (with_keys(clean_transactions(store.log.read(parts=months))).join(touched, keys, "left_semi")
                   .select("TRANSACTION_ID").distinct())
     current = with_keys(store.current(ids=candidates)).join(touched, keys, "left_semi")
     rows = aggregate(current)
@@ -172,9 +188,10 @@ def run_velocity_alerts(spark: SparkSession, source: str, store_root: str,
             keyed = log.withColumn("__t", timeid(F.col("YEAR"), F.col("MONTH"), F.col("DAY")))
             return keyed.join(touched.withColumnRenamed("TIMEID", "__t"), ["CREDIT_CARD_NO", "__t"], "left_semi").drop("__t")
 
-        after = velocity_alerts(pairs_of(store.log.read(before_batch=batch_id + 1)))
+        months = [r[0] for r in touched.select(year_month(F.col("TIMEID"))).distinct().collect()]
+        after = velocity_alerts(pairs_of(store.log.read(before_batch=batch_id + 1, parts=months)))
         if store.log.has_batches_before(batch_id):
-            before = velocity_alerts(pairs_of(store.log.read(before_batch=batch_id))).select(*pair)
+            before = velocity_alerts(pairs_of(store.log.read(before_batch=batch_id, parts=months))).select(*pair)
             new = after.join(before, pair, "left_anti")
         else:
             new = after

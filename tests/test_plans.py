@@ -70,3 +70,15 @@ def test_stream_source_is_a_stream(spark, data_dirs):
     assert stream_source(spark, data_dirs["sf0.001"], CARD_TXN_RAW, file_pattern="card_txn*.parquet").isStreaming
     assert raw(spark, data_dirs["sf0.001"], "card_txn").isStreaming is False
     assert callable(streams.upsert_transactions)
+
+
+def test_delivery_log_reads_only_requested_months(spark, data_dirs, tmp_path):
+    from cardmart.streaming.transactions import TransactionStore
+    store = TransactionStore(spark, str(tmp_path / "store"))
+    deliveries = raw(spark, data_dirs["sf0.001"], "card_txn")
+    store.log.write(deliveries, 0)
+    part = store.log.read(parts=["202203"])
+    text = part._jdf.queryExecution().executedPlan().treeString()
+    assert "PartitionFilters: [isnotnull(PART" in text and "p202203" in text
+    want = deliveries.filter((F.col("YEAR") == 2022) & (F.col("MONTH") == 3) & F.col("DAY").isNotNull()).count()
+    assert part.count() == want
