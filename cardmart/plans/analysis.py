@@ -65,7 +65,7 @@ def loan_approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the landed loan table, save the model, and score the feed applications."""
     from cardmart.plans.streams import ingest_loan_feed
     model = loan_model.train(loan_app_snapshot(raw(spark, data_dir, "loan_app")))
-    model.write().overwrite().save(write_model_path(spark))
+    model.write().save(write_model_path(spark))
     scored = loan_model.score(model, ingest_loan_feed(spark, data_dir))
     return persist(spark, scored, "loan_approval_scores")
 

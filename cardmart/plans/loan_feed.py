@@ -10,9 +10,10 @@ ERROR``), does, in order:
 4. append the parsed applications whose ids are not yet in ``loan_application``;
 5. record the good URLs in ``ingested_urls``.
 
-Every write is keyed by the batch id and overwrites its own folder, so rerunning a batch
-after a failure rewrites the same files instead of duplicating them. A failure between
-steps 4 and 5 is also safe: the rerun parses the URL again but appends no id twice.
+Every write is keyed by the batch id and happens once: a rerun of a batch reuses what an
+earlier attempt committed and writes only the missing steps, never duplicating or
+rewriting stored files. A failure between steps 4 and 5 is also safe: the rerun parses
+the URL again but appends no id twice.
 """
 
 from __future__ import annotations
@@ -20,11 +21,10 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardmart.operators import loans
 from cardmart.schemas import LOAN_PAGE
-from cardmart.sources.snapshots import path_exists
+from cardmart.sources.snapshots import committed_batches, read_committed, write_once
 
 
 def _batch_path(root: str, table: str, batch_id: str) -> str:
@@ -33,14 +33,11 @@ def _batch_path(root: str, table: str, batch_id: str) -> str:
 
 def _read_table(spark: SparkSession, root: str, table: str, exclude_batch: str | None = None) -> DataFrame | None:
     """Rows of ``table`` from every committed batch except ``exclude_batch`` (the batch
-    being written, whose earlier partial attempt must not count as prior state)."""
-    path = f"{root}/{table}"
-    if not path_exists(spark, path):
-        return None
-    df = spark.read.parquet(path)
-    if exclude_batch is not None:
-        df = df.filter(~F.col("_metadata.file_path").contains(f"/batch={exclude_batch}/"))
-    return df
+    being written, whose earlier attempt must not count as prior state)."""
+    folder = f"{root}/{table}"
+    batches = committed_batches(spark, folder, "batch=")
+    df = read_committed(spark, folder, [p for b, p in sorted(batches.items()) if b != exclude_batch])
+    return None if df is None else df.drop("batch", "attempt")
 
 
 def ingest_batch(spark: SparkSession, pages: DataFrame, root: str, batch_id: str) -> None:
@@ -49,21 +46,19 @@ def ingest_batch(spark: SparkSession, pages: DataFrame, root: str, batch_id: str
     fresh = pages.select(*LOAN_PAGE.fieldNames())
     if done is not None:
         fresh = fresh.join(done.select("URL").distinct(), "URL", "left_anti")
-    raw_path = _batch_path(root, "raw_responses", batch_id)
-    fresh.write.mode("overwrite").parquet(raw_path)
+    raw_path = write_once(fresh, _batch_path(root, "raw_responses", batch_id))
     archived = spark.read.schema(LOAN_PAGE).parquet(raw_path)
 
-    quarantine = loans.loan_feed_quarantine(archived)
-    quarantine.write.mode("overwrite").parquet(_batch_path(root, "quarantine", batch_id))
+    write_once(loans.loan_feed_quarantine(archived), _batch_path(root, "quarantine", batch_id))
 
     apps = loans.ingest_loan_feed(archived)
     existing = _read_table(spark, root, "loan_application", exclude_batch=batch_id)
     if existing is not None:
         apps = apps.join(existing.select("APPLICATION_ID"), "APPLICATION_ID", "left_anti")
-    apps.write.mode("overwrite").parquet(_batch_path(root, "loan_application", batch_id))
+    write_once(apps, _batch_path(root, "loan_application", batch_id))
 
     good = loans.parse_pages(archived).filter("GOOD").select("URL").distinct()
-    good.write.mode("overwrite").parquet(_batch_path(root, "ingested_urls", batch_id))
+    write_once(good, _batch_path(root, "ingested_urls", batch_id))
 
 
 def batch_id_of(pages_path: str) -> str:
@@ -75,14 +70,14 @@ def loan_table(spark: SparkSession, root: str) -> DataFrame:
     df = _read_table(spark, root, "loan_application")
     if df is None:
         raise FileNotFoundError(f"no loan applications under {root}")
-    return df.drop("batch")
+    return df
 
 
 def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
     df = _read_table(spark, root, "quarantine")
     if df is None:
         raise FileNotFoundError(f"no quarantine under {root}")
-    return df.drop("batch")
+    return df
 
 
 def fetch_and_ingest(spark: SparkSession, urls: DataFrame, root: str, batch_id: str, **fetch_options) -> None:

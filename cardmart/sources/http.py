@@ -72,5 +72,6 @@ def fetch_payloads(urls: DataFrame, url_col: str = "URL", timeout: float = 30.0,
 
 
 def archive_payloads(payloads: DataFrame, path: str) -> None:
-    """Store fetched responses as a raw table that parsing can replay (bodies kept whole)."""
-    payloads.write.mode("overwrite").parquet(path)
+    """Store fetched responses as a raw table that parsing can replay (bodies kept whole).
+    ``path`` must be new: an archive is never overwritten."""
+    payloads.write.mode("errorifexists").parquet(path)

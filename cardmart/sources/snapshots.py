@@ -64,3 +64,59 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def _committed_attempts(spark: SparkSession, folder: str) -> list[str]:
+    fs, jpath = _fs(spark, folder)
+    if not fs.exists(jpath):
+        return []
+    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    out = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("attempt=") and fs.exists(Path(status.getPath(), "_SUCCESS")):
+            out.append(f"{folder.rstrip('/')}/{name}")
+    return sorted(out)
+
+
+def write_once(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` under ``folder`` unless a committed attempt is already there.
+
+    Replaying a batch therefore never rewrites or removes what an earlier attempt stored;
+    a failed attempt's files stay in their own uncommitted ``attempt=`` folder, which
+    readers skip. Returns the committed attempt's path."""
+    spark = df.sparkSession
+    existing = _committed_attempts(spark, folder)
+    if existing:
+        return existing[0]
+    path = f"{folder.rstrip('/')}/attempt={time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
+def committed_batches(spark: SparkSession, root: str, prefix: str) -> dict[str, str]:
+    """The committed attempt of every ``<prefix><id>`` folder under ``root``, by id."""
+    fs, jpath = _fs(spark, root)
+    if not fs.exists(jpath):
+        return {}
+    out = {}
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            attempts = _committed_attempts(spark, f"{root.rstrip('/')}/{name}")
+            if attempts:
+                out[name[len(prefix):]] = attempts[0]
+    return out
+
+
+def read_committed(spark: SparkSession, root: str, paths: list[str], schema=None) -> DataFrame | None:
+    """Rows of the given committed attempts, with the partition columns of their folders."""
+    if not paths:
+        return None
+    reader = spark.read.option("basePath", root)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*paths)

@@ -1,7 +1,8 @@
 """A batch-keyed log of landed rows, and the current view of the keys it holds.
 
-Each micro-batch is written to ``<root>/batch_id=<n>`` (overwriting the folder, so a
-replayed batch rewrites identical files). The current row of each key is the one with
+Each micro-batch is written once to ``<root>/batch_id=<n>/attempt=<stamp>``; a replayed
+batch finds the committed attempt and writes nothing, and readers skip attempts that
+never committed. The current row of each key is the one with
 the latest ordering column over all committed batches; an older row arriving after a
 newer one therefore never wins. Writes cost the size of the batch; reads merge.
 """
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardmart.sources.snapshots import path_exists
+from cardmart.sources.snapshots import committed_batches, read_committed, write_once
 
 
 class DeliveryLog:
@@ -30,22 +31,20 @@ class DeliveryLog:
         return f"{self.root}/batch_id={batch_id:012d}"
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Log a batch once; a replay of a committed batch writes nothing."""
         out = rows.select(*self.schema.fieldNames())
-        writer = out.write.mode("overwrite")
-        if self.partition_expr is not None:
-            part = F.concat(F.lit("p"), self.partition_expr)
-            writer = out.withColumn("PART", part).write.mode("overwrite").partitionBy("PART")
-        writer.parquet(self.batch_path(batch_id))
+        if self.partition_expr is None:
+            write_once(out, self.batch_path(batch_id))
+        else:
+            write_once(out.withColumn("PART", F.concat(F.lit("p"), self.partition_expr)),
+                       self.batch_path(batch_id), ["PART"])
+
+    def committed(self) -> dict[int, str]:
+        return {int(k): v for k, v in committed_batches(self.spark, self.root, "batch_id=").items()}
 
     def batch_ids(self) -> list[int]:
-        """Ids of the batches written so far (committed or not)."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+        """Ids of the committed batches."""
+        return sorted(self.committed())
 
     def has_batches_before(self, batch_id: int) -> bool:
         return any(b < batch_id for b in self.batch_ids())
@@ -53,11 +52,10 @@ class DeliveryLog:
     def read(self, before_batch: int | None = None, parts: list | None = None) -> DataFrame:
         """All logged rows, optionally only of batches before ``before_batch`` and of the
         partition values ``parts`` (None values included when listed)."""
-        if not path_exists(self.spark, self.root):
+        paths = [p for b, p in sorted(self.committed().items()) if before_batch is None or b < before_batch]
+        df = read_committed(self.spark, self.root, paths)
+        if df is None:
             return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.option("basePath", self.root).parquet(self.root)
-        if before_batch is not None:
-            df = df.filter(F.col("batch_id") < F.lit(before_batch))
         if parts is not None and self.partition_expr is not None:
             part = F.col("PART")
             known = [f"p{p}" for p in parts if p is not None]

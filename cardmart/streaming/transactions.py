@@ -17,7 +17,7 @@ from cardmart.operators.billing import money_sum
 from cardmart.operators.cleaning import clean_transactions
 from cardmart.operators.current import current_transactions
 from cardmart.schemas import CARD_TXN_RAW
-from cardmart.sources.snapshots import path_exists
+from cardmart.sources.snapshots import committed_batches, read_committed, write_once
 from cardmart.streaming.delivery_log import DeliveryLog, run_to_completion, stream_source
 
 
@@ -46,13 +46,16 @@ class TransactionStore:
     def output_path(self, table: str, batch_id: int) -> str:
         return f"{self.root}/{table}/batch_id={batch_id:012d}"
 
-    def read_output(self, table: str, schema) -> DataFrame:
-        path = f"{self.root}/{table}"
-        if not path_exists(self.spark, path):
+    def write_output(self, df: DataFrame, table: str, batch_id: int) -> None:
+        write_once(df, self.output_path(table, batch_id))
+
+    def read_output(self, table: str, schema: str) -> DataFrame:
+        root = f"{self.root}/{table}"
+        paths = [p for _, p in sorted(committed_batches(self.spark, root, "batch_id=").items())]
+        df = read_committed(self.spark, root, paths)
+        if df is None:
             return self.spark.createDataFrame([], schema)
-        from pyspark.sql.types import _parse_datatype_string
-        fields = _parse_datatype_string(schema).fieldNames() if isinstance(schema, str) else schema.fieldNames()
-        return self.spark.read.schema(schema).parquet(path).select(*fields)
+        return df.select(*[c.strip().split(" ")[0] for c in schema.split(",")])
 
 
 def _affected_keys(store: TransactionStore, batch: DataFrame, batch_id: int, keys, with_keys) -> DataFrame:
@@ -91,8 +94,7 @@ def _emit_updates(store: TransactionStore, batch: DataFrame, batch_id: int, tabl
     batch's updated rows (a key whose rows all moved away is emitted with zero counts)."""
     if not store.log.has_batches_before(batch_id):
         # Nothing came before: the batch's own current rows are the whole state.
-        aggregate(with_keys(current_transactions(batch))).write.mode("overwrite") \
-            .parquet(store.output_path(table, batch_id))
+        store.write_output(aggregate(with_keys(current_transactions(batch))), table, batch_id)
         return
     touched = _affected_keys(store, batch, batch_id, keys, with_keys)
     # Ids whose current version can fall in a touched key: those with any delivery there.
@@ -108,7 +110,7 @@ def _emit_updates(store: TransactionStore, batch: DataFrame, batch_id: int, tabl
             if c not in keys and rows.schema[c].dataType.typeName() in ("long", "decimal")}
     gone_rows = gone.select(*keys, *[zero.get(c, F.lit(None).cast(rows.schema[c].dataType)).alias(c)
                                      for c in rows.columns if c not in keys])
-    rows.unionByName(gone_rows).write.mode("overwrite").parquet(store.output_path(table, batch_id))
+    store.write_output(rows.unionByName(gone_rows), table, batch_id)
 
 
 def _handler(store: TransactionStore, extra=None):
@@ -195,8 +197,7 @@ def run_velocity_alerts(spark: SparkSession, source: str, store_root: str,
             new = after.join(before, pair, "left_anti")
         else:
             new = after
-        new.select("CREDIT_CARD_NO", "TIMEID", "ALERT_AT").write.mode("overwrite") \
-            .parquet(store.output_path("alerts", batch_id))
+        store.write_output(new.select("CREDIT_CARD_NO", "TIMEID", "ALERT_AT"), "alerts", batch_id)
 
     run_upsert(spark, source, store_root, max_files_per_trigger, emit, file_pattern)
     return velocity_alerts(store.log.read())
@@ -222,7 +223,7 @@ def run_late_rows(spark: SparkSession, source: str, store_root: str,
     store = TransactionStore(spark, store_root)
 
     def emit(batch, batch_id):
-        late_rows(batch).write.mode("overwrite").parquet(store.output_path("late_rows", batch_id))
+        store.write_output(late_rows(batch), "late_rows", batch_id)
 
     run_upsert(spark, source, store_root, max_files_per_trigger, emit, file_pattern)
     schema = "TRANSACTION_ID bigint, CREDIT_CARD_NO string, TIMEID string, LOADED_AT timestamp, LATENESS_DAYS int"
