@@ -117,3 +117,23 @@ def test_loan_stream_equals_batch_ingest(spark, data_dirs, tmp_path):
     again = loan_stream.run_loan_feed_stream(spark, str(land), str(tmp_path / "feed"), 1, "loan_page*.parquet")
     assert again.count() == want.count()
     assert loan_table(spark, str(tmp_path / "feed")).count() == want.count()
+
+
+def test_failure_mid_batch_then_restart(spark, data_dirs, tmp_path):
+    import pytest
+    raw = small_deliveries(spark, data_dirs)
+    land = tmp_path / "land"
+    land.mkdir()
+    land_in_parts(raw, str(land), 3)
+    root = str(tmp_path / "store")
+
+    def fail_on_second(batch, batch_id):
+        if batch_id == 1:
+            raise RuntimeError("simulated failure after the log write")
+
+    with pytest.raises(Exception):
+        ts.run_upsert(spark, str(land), root, max_files_per_trigger=1, extra=fail_on_second, file_pattern=FILES)
+    store = ts.run_upsert(spark, str(land), root, max_files_per_trigger=1, file_pattern=FILES)
+    assert store.log.batch_ids() == [0, 1, 2]
+    assert rows(store.current()) == rows(current_transactions(raw))
+    assert store.log.read().count() == raw.count()
