@@ -49,13 +49,39 @@ class DeliveryLog:
     def has_batches_before(self, batch_id: int) -> bool:
         return any(b < batch_id for b in self.batch_ids())
 
+    def base_path(self, upto_batch: int) -> str:
+        return f"{self.root}/_base/upto={upto_batch:012d}"
+
+    def write_base(self, rows: DataFrame, upto_batch: int) -> None:
+        """Store a compacted copy of everything logged up to ``upto_batch``; later reads start
+        from it instead of the batches it covers (which are kept, not deleted)."""
+        out = rows.select(*self.schema.fieldNames())
+        if self.partition_expr is None:
+            write_once(out, self.base_path(upto_batch))
+        else:
+            write_once(out.withColumn("PART", F.concat(F.lit("p"), self.partition_expr)),
+                       self.base_path(upto_batch), ["PART"])
+
     def read(self, before_batch: int | None = None, parts: list | None = None) -> DataFrame:
         """All logged rows, optionally only of batches before ``before_batch`` and of the
-        partition values ``parts`` (None values included when listed)."""
-        paths = [p for b, p in sorted(self.committed().items()) if before_batch is None or b < before_batch]
-        df = read_committed(self.spark, self.root, paths)
-        if df is None:
+        partition values ``parts`` (None values included when listed). Reads start from the
+        newest compacted base that the range covers."""
+        bases = {int(k): v for k, v in committed_batches(self.spark, f"{self.root}/_base", "upto=").items()}
+        usable = [u for u in bases if before_batch is None or u < before_batch]
+        upto = max(usable) if usable else -1
+        paths = [p for b, p in sorted(self.committed().items())
+                 if b > upto and (before_batch is None or b < before_batch)]
+        parts_df = []
+        if upto >= 0:
+            parts_df.append(read_committed(self.spark, f"{self.root}/_base", [bases[upto]]))
+        if paths:
+            parts_df.append(read_committed(self.spark, self.root, paths))
+        if not parts_df:
             return self.spark.createDataFrame([], self.schema)
+        cols = [*self.schema.fieldNames()] + (["PART"] if self.partition_expr is not None else [])
+        df = parts_df[0].select(*cols)
+        for extra in parts_df[1:]:
+            df = df.unionByName(extra.select(*cols))
         if parts is not None and self.partition_expr is not None:
             part = F.col("PART")
             known = [f"p{p}" for p in parts if p is not None]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardmart.functions import lateness_days, purchase_date, timeid, year_month
 from cardmart.operators.billing import money_sum
 from cardmart.operators.cleaning import clean_transactions
-from cardmart.operators.current import current_transactions
+from cardmart.operators.current import current_transactions, latest_deliveries
 from cardmart.schemas import CARD_TXN_RAW
 from cardmart.sources.snapshots import committed_batches, read_committed, write_once
 from cardmart.streaming.delivery_log import DeliveryLog, run_to_completion, stream_source
@@ -43,6 +43,16 @@ class TransactionStore:
             log = log.join(ids, "TRANSACTION_ID", "left_semi")
         return current_transactions(log)
 
+    def compact(self, upto_batch: int) -> None:
+        """Write a compacted base of the log up to ``upto_batch``: per id its latest delivery
+        (what current views need) and per (id, card, day) its earliest one (what first-landing
+        times need). Both answers over the base equal those over the full log."""
+        log = self.log.read(before_batch=upto_batch + 1)
+        latest = latest_deliveries(log)
+        first = Window.partitionBy("TRANSACTION_ID", "CREDIT_CARD_NO", "YEAR", "MONTH", "DAY").orderBy("LOADED_AT")
+        earliest = log.withColumn("__rn", F.row_number().over(first)).filter("__rn = 1").drop("__rn")
+        self.log.write_base(latest.unionByName(earliest).distinct(), upto_batch)
+
     def output_path(self, table: str, batch_id: int) -> str:
         return f"{self.root}/{table}/batch_id={batch_id:012d}"
 
@@ -113,21 +123,28 @@ def _emit_updates(store: TransactionStore, batch: DataFrame, batch_id: int, tabl
     store.write_output(rows.unionByName(gone_rows), table, batch_id)
 
 
-def _handler(store: TransactionStore, extra=None):
+# Micro-batches between compactions of the delivery log.
+COMPACT_EVERY = 50
+
+
+def _handler(store: TransactionStore, extra=None, compact_every: int = COMPACT_EVERY):
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.log.write(batch, batch_id)
         if extra is not None:
             extra(batch, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            store.compact(batch_id)
     return handle
 
 
 def run_upsert(spark: SparkSession, source: str, store_root: str, max_files_per_trigger: int | None = None,
-               extra=None, file_pattern: str | None = None) -> TransactionStore:
+               extra=None, file_pattern: str | None = None, compact_every: int = COMPACT_EVERY) -> TransactionStore:
     """Consume transaction deliveries landing in the folder ``source`` (files matching
-    ``file_pattern``) into the store at ``store_root``."""
+    ``file_pattern``) into the store at ``store_root``, compacting the log every
+    ``compact_every`` micro-batches."""
     store = TransactionStore(spark, store_root)
     stream = stream_source(spark, source, CARD_TXN_RAW, max_files_per_trigger, file_pattern)
-    run_to_completion(stream, _handler(store, extra), f"{store.root}/_checkpoint")
+    run_to_completion(stream, _handler(store, extra, compact_every), f"{store.root}/_checkpoint")
     return store
 
 

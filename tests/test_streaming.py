@@ -137,3 +137,21 @@ def test_failure_mid_batch_then_restart(spark, data_dirs, tmp_path):
     assert store.log.batch_ids() == [0, 1, 2]
     assert rows(store.current()) == rows(current_transactions(raw))
     assert store.log.read().count() == raw.count()
+
+
+def test_compacted_log_gives_the_same_answers(spark, data_dirs, tmp_path):
+    raw = small_deliveries(spark, data_dirs)
+    # Made-up early copy of one delivery on another day, so earliest and latest differ.
+    first = raw.orderBy("TRANSACTION_ID").first()
+    early = spark.createDataFrame([(first["TRANSACTION_ID"], first["CUST_SSN"], first["CREDIT_CARD_NO"], first["BRANCH_CODE"],
+                                    first["TRANSACTION_TYPE"], 1.0, first["YEAR"], first["MONTH"], first["DAY"],
+                                    first["LOADED_AT"] - dt.timedelta(hours=1))], raw.schema)
+    raw = raw.unionByName(early)
+    land = tmp_path / "land"
+    land.mkdir()
+    land_in_parts(raw, str(land), 5)
+    store = ts.run_upsert(spark, str(land), str(tmp_path / "s"), 1, file_pattern=FILES, compact_every=2)
+    assert os.path.isdir(tmp_path / "s" / "deliveries" / "_base")
+    assert store.log.read().count() < raw.count()
+    assert rows(store.current()) == rows(current_transactions(raw))
+    assert rows(ts.velocity_alerts(store.log.read(), threshold=2)) == rows(ts.velocity_alerts(raw, threshold=2))
