@@ -11,8 +11,10 @@ from cardmart.sources.tables import read_raw
 from cardmart.session import work_root
 
 
-def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_raw(spark, data_dir, name)
+def raw(spark: SparkSession, data_dir: str, name: str, keep_extra: bool = False) -> DataFrame:
+    """The raw table ``name`` with its declared schema (and, with ``keep_extra``, any columns
+    the schema does not name, after the declared ones)."""
+    return read_raw(spark, data_dir, name, keep_extra=keep_extra)
 
 
 def holders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,11 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.operators import billing, loans, lookups, quality, reports, requests, updates
-from cardmart.operators.cleaning import clean_cardholders, clean_transactions
+from cardmart.operators.cleaning import clean_branches, clean_cardholders, clean_transactions
 from cardmart.operators.current import cardholder_history as history_of
-from cardmart.plans.inputs import (
-    branches, holders, persist, raw, transactions, winning_deliveries,
-)
+from cardmart.plans.inputs import holders, persist, raw, transactions, winning_deliveries
 from cardmart.schemas import RAW_SCHEMAS, TXN_COLUMNS
 
 EXAMPLE_CARD = "5003253194392073"
@@ -58,19 +56,19 @@ def transactions_with_holder_as_of(spark: SparkSession, data_dir: str) -> DataFr
 def load_cardholders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every delivered holder row, write the cleaned table and append it to the warehouse."""
     from cardmart.plans.loads import load_table
-    return load_table(spark, clean_cardholders(raw(spark, data_dir, "cardholder")), "customer")
+    return load_table(spark, clean_cardholders(raw(spark, data_dir, "cardholder", keep_extra=True)), "customer")
 
 
 def load_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every branch row (ZIP default, phone format), write it and append it to the warehouse."""
     from cardmart.plans.loads import load_table
-    return load_table(spark, branches(spark, data_dir), "branch")
+    return load_table(spark, clean_branches(raw(spark, data_dir, "branch_office", keep_extra=True)), "branch")
 
 
 def load_card_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every delivered transaction (day key, cents), write it and append it to the warehouse."""
     from cardmart.plans.loads import load_table
-    return load_table(spark, clean_transactions(raw(spark, data_dir, "card_txn")), "credit_card")
+    return load_table(spark, clean_transactions(raw(spark, data_dir, "card_txn", keep_extra=True)), "credit_card")
 
 
 def partitioned_transaction_store(spark: SparkSession, data_dir: str) -> DataFrame:
