@@ -46,7 +46,9 @@ def cardholder_history(raw_holders: DataFrame) -> DataFrame:
     VALID_TO being the next version's start, NULL for the current one."""
     cleaned = clean_cardholders(raw_holders).select(*HOLDER_COLUMNS) \
         .filter(F.col("LAST_UPDATED").isNotNull())
-    tie_break = [c for c in HOLDER_COLUMNS if c not in ("CREDIT_CARD_NO", "LAST_UPDATED")]
+    # Ties are broken by the history's own columns in its order, then the remaining ones.
+    listed = [c for c in HISTORY_COLUMNS if c in HOLDER_COLUMNS and c != "CREDIT_CARD_NO"]
+    tie_break = listed + [c for c in HOLDER_COLUMNS if c not in listed and c not in ("CREDIT_CARD_NO", "LAST_UPDATED")]
     versions = latest_by(cleaned, ["CREDIT_CARD_NO", "LAST_UPDATED"], tie_break, HOLDER_COLUMNS)
     w = Window.partitionBy("CREDIT_CARD_NO").orderBy("LAST_UPDATED")
     return (versions

@@ -15,7 +15,7 @@ holders_clean AS (
 ),
 versions AS (
     SELECT * FROM holders_clean WHERE LAST_UPDATED IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY CREDIT_CARD_NO, LAST_UPDATED ORDER BY SSN DESC NULLS LAST, FIRST_NAME DESC NULLS LAST, MIDDLE_NAME DESC NULLS LAST, LAST_NAME DESC NULLS LAST, CUST_CITY DESC NULLS LAST, CUST_STATE DESC NULLS LAST, CUST_COUNTRY DESC NULLS LAST, CUST_ZIP DESC NULLS LAST, CUST_PHONE DESC NULLS LAST, CUST_EMAIL DESC NULLS LAST, LAST_UPDATED DESC NULLS LAST, FULL_STREET_ADDRESS DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY CREDIT_CARD_NO, LAST_UPDATED ORDER BY SSN DESC NULLS LAST, FIRST_NAME DESC NULLS LAST, LAST_NAME DESC NULLS LAST, FULL_STREET_ADDRESS DESC NULLS LAST, CUST_CITY DESC NULLS LAST, CUST_STATE DESC NULLS LAST, CUST_ZIP DESC NULLS LAST, CUST_PHONE DESC NULLS LAST, CUST_EMAIL DESC NULLS LAST, MIDDLE_NAME DESC NULLS LAST, CUST_COUNTRY DESC NULLS LAST) = 1
 )
 SELECT CREDIT_CARD_NO, LAST_UPDATED AS VALID_FROM,
        lead(LAST_UPDATED) OVER (PARTITION BY CREDIT_CARD_NO ORDER BY LAST_UPDATED) AS VALID_TO,
