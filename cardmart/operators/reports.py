@@ -224,3 +224,18 @@ __all__ = [
     "spend_rollup_state_city", "top_spenders", "top_spenders_per_state", "top_states_by_cardholders",
     "transaction_type_counts", "type_month_pivot", "type_share_by_state", "weekday_spend_pattern",
 ]
+
+
+def branch_card_overlap(txns: DataFrame) -> DataFrame:
+    """Cards used at two or more branches: per card and branch, its transactions, spend and
+    share of the card's spend (NULL when the card's total is 0). Transactions are reduced
+    to (card, branch) first, so the per-card window sees one row per branch."""
+    per = (txns.filter(F.col("BRANCH_CODE").isNotNull())
+               .groupBy("CREDIT_CARD_NO", "BRANCH_CODE")
+               .agg(F.count(F.lit(1)).alias("TRANSACTION_COUNT"), money_sum("TRANSACTION_VALUE").alias("TOTAL_AMOUNT")))
+    w = Window.partitionBy("CREDIT_CARD_NO")
+    card_total = F.sum("TOTAL_AMOUNT").over(w)
+    return (per.withColumn("BRANCH_COUNT", F.count(F.lit(1)).over(w))
+               .filter(F.col("BRANCH_COUNT") >= 2)
+               .withColumn("SPEND_SHARE", F.when(card_total != 0, F.col("TOTAL_AMOUNT").cast("double") / card_total.cast("double")))
+               .select("CREDIT_CARD_NO", "BRANCH_CODE", "BRANCH_COUNT", "TRANSACTION_COUNT", "TOTAL_AMOUNT", "SPEND_SHARE"))

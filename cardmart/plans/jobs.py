@@ -274,6 +274,11 @@ def branch_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.branch_monthly_activity(raw(spark, data_dir, "branch_office"), transactions(spark, data_dir))
 
 
+def branch_card_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards used at two or more branches, with each branch's share of the card's spend."""
+    return reports.branch_card_overlap(transactions(spark, data_dir))
+
+
 def top_spenders_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three highest-spending cards in each holder state."""
     return reports.top_spenders_per_state(holders(spark, data_dir), transactions(spark, data_dir))
