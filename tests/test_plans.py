@@ -82,3 +82,10 @@ def test_delivery_log_reads_only_requested_months(spark, data_dirs, tmp_path):
     assert "PartitionFilters: [isnotnull(PART" in text and "p202203" in text
     want = deliveries.filter((F.col("YEAR") == 2022) & (F.col("MONTH") == 3) & F.col("DAY").isNotNull()).count()
     assert part.count() == want
+
+
+def test_top_k_per_state_limits_before_the_shuffle(spark, data_dirs):
+    df = jobs.top_spenders_per_state(spark, data_dirs["sf0.001"])
+    tree = df._jdf.queryExecution().executedPlan().treeString()
+    limits = [line for line in tree.splitlines() if "WindowGroupLimit [CUST_STATE" in line]
+    assert any("Partial" in line for line in limits) and any("Final" in line for line in limits)
