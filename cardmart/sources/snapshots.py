@@ -43,10 +43,12 @@ def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = No
     """Write ``df`` as a new version of the table at ``root`` and return its path."""
     stamp = f"{time.time_ns() // 1000:020d}"
     version = f"{root.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"
-    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(version)
+        # Cluster rows by partition value so each gets few files; adaptive execution splits
+        # a value too large for one task.
+        df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(version)
+    else:
+        df.write.mode("errorifexists").parquet(version)
     return version
 
 

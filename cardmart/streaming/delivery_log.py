@@ -31,13 +31,15 @@ class DeliveryLog:
         return f"{self.root}/batch_id={batch_id:012d}"
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Log a batch once; a replay of a committed batch writes nothing."""
+        """Log a batch once; a replay of a committed batch writes nothing. Rows are
+        clustered by partition value first (adaptive execution splits a value too large for
+        one task), so each value gets few files."""
         out = rows.select(*self.schema.fieldNames())
         if self.partition_expr is None:
             write_once(out, self.batch_path(batch_id))
         else:
-            write_once(out.withColumn("PART", F.concat(F.lit("p"), self.partition_expr)),
-                       self.batch_path(batch_id), ["PART"])
+            parted = out.withColumn("PART", F.concat(F.lit("p"), self.partition_expr)).hint("rebalance", "PART")
+            write_once(parted, self.batch_path(batch_id), ["PART"])
 
     def committed(self) -> dict[int, str]:
         return {int(k): v for k, v in committed_batches(self.spark, self.root, "batch_id=").items()}
