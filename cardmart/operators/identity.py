@@ -4,7 +4,7 @@ Clusters are connected components of the graph whose nodes are cards and whose l
 shared keys (SSN, normalised email, formatted phone). Rather than emitting card pairs,
 each card is a member of its key groups, and labels propagate through the groups: every
 group takes the smallest label of its members, every card the smallest label of its
-groups, until nothing changes. Both steps are aggregations with partial aggregation, so
+groups and then of its label's own label (pointer jumping), until nothing changes. Both steps are aggregations with partial aggregation, so
 a key shared by a very large share of the cards never lands whole in one task. Labels
 are checkpointed every round to keep the plan short.
 """
@@ -44,9 +44,13 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: i
     for _ in range(max_rounds):
         group_label = (members.join(labels, "NODE").groupBy("KEY").agg(F.min("LABEL").alias("GL")))
         offered = (members.join(group_label, "KEY").groupBy("NODE").agg(F.min("GL").alias("OFFER")))
-        updated = (labels.join(offered, "NODE", "left")
-                         .select("NODE", F.least("LABEL", F.coalesce("OFFER", "LABEL")).alias("NEW"),
-                                 "LABEL"))
+        stepped = (labels.join(offered, "NODE", "left")
+                         .select("NODE", F.least("LABEL", F.coalesce("OFFER", "LABEL")).alias("NEW"), "LABEL"))
+        # Pointer jumping: a node also takes its label's label, so chains shorten
+        # geometrically instead of by one hop per round.
+        jump = stepped.select(F.col("NODE").alias("J_NODE"), F.col("NEW").alias("J_NEW"))
+        updated = (stepped.join(jump, stepped["NEW"] == jump["J_NODE"], "left")
+                          .select("NODE", F.least("NEW", F.coalesce("J_NEW", "NEW")).alias("NEW"), "LABEL"))
         updated = updated.checkpoint()
         changed = updated.filter(F.col("NEW") != F.col("LABEL")).limit(1).count()
         labels = updated.select("NODE", F.col("NEW").alias("LABEL"))

@@ -121,3 +121,12 @@ def test_loan_model_on_held_out_feed(spark, data_dirs):
     auc = sum(bisect.bisect_left(neg_sorted, p) + 0.5 * (bisect.bisect_right(neg_sorted, p) - bisect.bisect_left(neg_sorted, p))
               for p in pos) / (len(pos) * len(neg))
     assert auc >= 0.80 and acc >= 0.72
+
+
+def test_identity_clusters_on_a_long_chain(spark):
+    # Made-up chain of 300 cards: cards 2j and 2j+1 share a phone, cards 2j-1 and 2j an email.
+    rows = [(None, f"{i:05d}", f"u{(i + 1) // 2}@chain.test", f"({i // 2:03d})000-0000") for i in range(300)]
+    nodes = spark.createDataFrame(rows, "SSN int, CREDIT_CARD_NO string, CUST_EMAIL string, CUST_PHONE string")
+    got = {r[0]: (r[1], r[2]) for r in identity.identity_clusters(nodes).collect()}
+    assert got == brute_force_clusters(nodes.collect())
+    assert set(got.values()) == {("00000", 300)}
