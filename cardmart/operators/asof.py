@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardmart.functions import timeid_date
+from cardmart.functions import timeid_date, utc_date
 
 _HOLDER_FIELDS = ["HOLDER_SSN", "HOLDER_CITY", "HOLDER_STATE", "HOLDER_ZIP", "VERSION_FROM"]
 
@@ -14,24 +14,45 @@ def holder_version_per_day(days: DataFrame, history: DataFrame) -> DataFrame:
     """For each distinct (CREDIT_CARD_NO, TIMEID), the card's version with the latest
     VALID_FROM before midnight UTC after that day.
 
-    Days and versions of a card are merged into one time-ordered sequence and each day
-    takes the last version seen before it (``last`` ignoring NULLs over a running frame).
-    The work per card is linear in its days plus its versions, however many versions a
-    card has; a version starting exactly at a day's end sorts after that day."""
+    Days and versions are merged into time-ordered sequences per card and month, and each
+    day takes the last version seen before it (``last`` ignoring NULLs over a running
+    frame); a version starting exactly at a day's end sorts after that day. Each month's
+    sequence starts with a seed: the latest version of the card from earlier months,
+    found from per-month summaries. The work is linear in days plus versions and a card
+    with very many versions is spread over its months."""
+    vtype = _version_struct_type(history)
     d = timeid_date(F.col("TIMEID"))
     day_rows = (days.filter(d.isNotNull())
                     .select("CREDIT_CARD_NO", "TIMEID",
                             F.timestamp_seconds((F.unix_date(d).cast("long") + 1) * 86400).alias("T"),
-                            F.lit(0).alias("KIND"), F.lit(None).cast(_version_struct_type(history)).alias("V")))
-    version_rows = history.select(
-        "CREDIT_CARD_NO", F.lit(None).cast("string").alias("TIMEID"), F.col("VALID_FROM").alias("T"),
-        F.lit(1).alias("KIND"),
-        F.struct(F.col("SSN").alias("HOLDER_SSN"), F.col("CUST_CITY").alias("HOLDER_CITY"),
-                 F.col("CUST_STATE").alias("HOLDER_STATE"), F.col("CUST_ZIP").alias("HOLDER_ZIP"),
-                 F.col("VALID_FROM").alias("VERSION_FROM")).alias("V"))
-    w = (Window.partitionBy("CREDIT_CARD_NO").orderBy("T", "KIND")
+                            (F.year(d) * 12 + F.month(d)).alias("M"),
+                            F.lit(0).alias("KIND"), F.lit(None).cast(vtype).alias("V")))
+    version = F.struct(F.col("SSN").alias("HOLDER_SSN"), F.col("CUST_CITY").alias("HOLDER_CITY"),
+                       F.col("CUST_STATE").alias("HOLDER_STATE"), F.col("CUST_ZIP").alias("HOLDER_ZIP"),
+                       F.col("VALID_FROM").alias("VERSION_FROM"))
+    start_day = utc_date(F.col("VALID_FROM"))
+    utc_month = F.year(start_day) * 12 + F.month(start_day)
+    version_rows = history.select("CREDIT_CARD_NO", F.lit(None).cast("string").alias("TIMEID"),
+                                  F.col("VALID_FROM").alias("T"), utc_month.alias("M"),
+                                  F.lit(1).alias("KIND"), version.alias("V"))
+    # Seeds: per card and month with days, the latest version of any earlier month.
+    month_last = (version_rows.groupBy("CREDIT_CARD_NO", "M")
+                              .agg(F.max_by("V", "T").alias("V"))
+                              .select("CREDIT_CARD_NO", "M", F.lit(1).alias("KIND"), "V"))
+    day_months = day_rows.select("CREDIT_CARD_NO", "M").distinct() \
+        .select("CREDIT_CARD_NO", "M", F.lit(0).alias("KIND"), F.lit(None).cast(vtype).alias("V"))
+    by_month = Window.partitionBy("CREDIT_CARD_NO").orderBy("M", "KIND") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seeds = (day_months.unionByName(month_last)
+                       .withColumn("SEED", F.last("V", ignorenulls=True).over(by_month))
+                       .filter((F.col("KIND") == 0) & F.col("SEED").isNotNull())
+                       .select("CREDIT_CARD_NO", F.lit(None).cast("string").alias("TIMEID"),
+                               F.lit(None).cast("timestamp").alias("T"), "M",
+                               F.lit(1).alias("KIND"), F.col("SEED").alias("V")))
+    w = (Window.partitionBy("CREDIT_CARD_NO", "M").orderBy(F.col("T").asc_nulls_first(), "KIND")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    merged = day_rows.unionByName(version_rows).withColumn("LATEST", F.last("V", ignorenulls=True).over(w))
+    merged = (day_rows.unionByName(version_rows).unionByName(seeds)
+                      .withColumn("LATEST", F.last("V", ignorenulls=True).over(w)))
     return merged.filter(F.col("KIND") == 0).select("CREDIT_CARD_NO", "TIMEID", "LATEST.*")
 
 
