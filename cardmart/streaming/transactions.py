@@ -204,6 +204,10 @@ def run_velocity_alerts(spark: SparkSession, source: str, store_root: str,
 
     def emit(batch, batch_id):
         pair = ["CREDIT_CARD_NO", "TIMEID"]
+        if not store.log.has_batches_before(batch_id):
+            # Nothing came before: every alert of the batch is new.
+            store.write_output(velocity_alerts(batch).select(*pair, "ALERT_AT"), "alerts", batch_id)
+            return
         touched = batch.select("CREDIT_CARD_NO", timeid(F.col("YEAR"), F.col("MONTH"), F.col("DAY")).alias("TIMEID")) \
             .dropna().distinct()
 
@@ -213,12 +217,9 @@ def run_velocity_alerts(spark: SparkSession, source: str, store_root: str,
 
         months = [r[0] for r in touched.select(year_month(F.col("TIMEID"))).distinct().collect()]
         after = velocity_alerts(pairs_of(store.log.read(before_batch=batch_id + 1, parts=months)))
-        if store.log.has_batches_before(batch_id):
-            before = velocity_alerts(pairs_of(store.log.read(before_batch=batch_id, parts=months))).select(*pair)
-            new = after.join(before, pair, "left_anti")
-        else:
-            new = after
-        store.write_output(new.select("CREDIT_CARD_NO", "TIMEID", "ALERT_AT"), "alerts", batch_id)
+        before = velocity_alerts(pairs_of(store.log.read(before_batch=batch_id, parts=months))).select(*pair)
+        new = after.join(before, pair, "left_anti")
+        store.write_output(new.select(*pair, "ALERT_AT"), "alerts", batch_id)
 
     run_upsert(spark, source, store_root, max_files_per_trigger, emit, file_pattern)
     return velocity_alerts(store.log.read())
