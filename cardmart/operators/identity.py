@@ -14,12 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.session import work_root
-
-
-def _ensure_checkpoint_dir(spark) -> None:
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/cardmart/_rdd_checkpoints")
+from cardmart.session import ensure_checkpoint_dir
 
 
 def card_key_memberships(holders: DataFrame) -> DataFrame:
@@ -38,7 +33,7 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: i
 
     ``memberships`` holds (NODE, KEY); nodes sharing a KEY are linked."""
     spark = nodes.sparkSession
-    _ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     members = memberships.select("NODE", "KEY").checkpoint()
     labels = nodes.select("NODE", F.col("NODE").alias("LABEL")).distinct().checkpoint()
     for _ in range(max_rounds):

@@ -48,3 +48,10 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work root for one run of the job ``name``."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{work_root(spark)}/cardmart/{name}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared work folder when the context has no
+    checkpoint directory yet."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/cardmart/_rdd_checkpoints")
