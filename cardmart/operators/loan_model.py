@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardmart.functions import utc_date
+
 CATEGORICAL = ["LOAN_PURPOSE", "EMPLOYMENT", "DEPENDENTS", "HOUSING", "APPLICANT_STATE"]
 NUMERIC = ["LOAN_AMOUNT", "TERM_MONTHS", "ANNUAL_INCOME", "CREDIT_SCORE", "PRIOR_DEFAULT_NUM",
            "LOAN_TO_INCOME", "APPLIED_MONTH"]
@@ -25,7 +27,7 @@ def features(apps: DataFrame) -> DataFrame:
     out = (apps.withColumn("PRIOR_DEFAULT_NUM", F.col("PRIOR_DEFAULT").cast("double"))
                .withColumn("LOAN_TO_INCOME", F.when(F.col("ANNUAL_INCOME") > 0,
                                                     F.col("LOAN_AMOUNT") / F.col("ANNUAL_INCOME")))
-               .withColumn("APPLIED_MONTH", F.month("APPLIED_AT").cast("double")))
+               .withColumn("APPLIED_MONTH", F.month(utc_date(F.col("APPLIED_AT"))).cast("double")))
     for c in NUMERIC:
         out = out.withColumn(c, F.col(c).cast("double")).withColumn(f"{c}_MISSING", F.col(c).isNull().cast("double"))
     return out.withColumn("LABEL", (F.col("APPLICATION_STATUS") == "Approved").cast("double"))
