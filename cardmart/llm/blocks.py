@@ -29,6 +29,17 @@ Questions = Callable[[pa.Table, list[np.ndarray]], tuple[np.ndarray, np.ndarray]
 Answer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
+def to_planes(values: np.ndarray) -> bytes:
+    """An array's bytes, first those of all values, then all second ones, and so on: compression finds what
+    small numbers and sorted keys have in common."""
+    return np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(values.size, values.itemsize).T).tobytes()
+
+
+def from_planes(raw: bytes, dtype: np.dtype | type) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(size, -1).T).reshape(-1).view(dtype)
+
+
 def text_bytes(documents: DataFrame, text: str = "text") -> int:
     """UTF-8 bytes of all texts together."""
     return documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
@@ -68,12 +79,13 @@ class Blocks:
             sent = sent.sort_by([("round", "ascending"), ("shard", "ascending")])
             rounds = sent["round"].to_numpy()
             parts = sent["reply"].to_pylist()
-            return work(table, [np.frombuffer(b"".join(p for p, r in zip(parts, rounds) if r == k), dtype) for k, dtype in enumerate(dtypes)])
+            return work(table, [np.concatenate([np.zeros(0, dtype), *(from_planes(p, dtype) for p, r in zip(parts, rounds) if r == k)]) for k, dtype in enumerate(dtypes)])
 
         return by_block.cogroup(self.replies.groupBy("block")).applyInArrow(with_replies, schema)
 
     def ask(self, questions: Questions, answer: Answer, dtype: str, width: int = 1, table: DataFrame | None = None) -> None:
-        """Put one round of questions. ``width``: facts a key; ``table``: further entries in the form of questions, of block -1."""
+        """Put one round of questions. ``width``: facts a key; ``table``: further entries in the form of questions, of block -1,
+        with keys and facts as ``to_planes`` gives them."""
         shards, number, name = self.count, len(self.rounds), self.name
 
         def put(documents: pa.Table, replies: list[np.ndarray]) -> pa.Table:
@@ -84,16 +96,16 @@ class Blocks:
             return pa.table({
                 "shard": pa.array([s for s, _, _ in cut], pa.int32()),
                 "block": pa.array([block] * len(cut), pa.int32()),
-                "keys": pa.array([keys[a:b].tobytes() for _, a, b in cut], pa.binary()),
-                "facts": pa.array([facts[a:b].T.tobytes() for _, a, b in cut], pa.binary()),
+                "keys": pa.array([to_planes(keys[a:b]) for _, a, b in cut], pa.binary()),
+                "facts": pa.array([to_planes(facts[a:b].T) for _, a, b in cut], pa.binary()),
             })
 
         def reply(asked: pa.Table) -> pa.Table:
-            keys = [np.frombuffer(x, np.uint64) for x in asked["keys"].to_pylist()]
-            facts = [np.frombuffer(x, np.int64).reshape(width, len(k)).T for x, k in zip(asked["facts"].to_pylist(), keys)]
+            keys = [from_planes(x, np.uint64) for x in asked["keys"].to_pylist()]
+            facts = [from_planes(x, np.int64).reshape(width, len(k)).T for x, k in zip(asked["facts"].to_pylist(), keys)]
             said = np.asarray(answer(np.concatenate(keys), np.concatenate(facts)), dtype)
             ends = np.cumsum([len(k) for k in keys])
-            rows = [(b, said[e - len(k) : e].tobytes()) for b, k, e in zip(asked["block"].to_pylist(), keys, ends) if b >= 0]
+            rows = [(b, to_planes(said[e - len(k) : e])) for b, k, e in zip(asked["block"].to_pylist(), keys, ends) if b >= 0]
             return pa.table({
                 "block": pa.array([b for b, _ in rows], pa.int32()),
                 "round": pa.array([number] * len(rows), pa.int32()),
