@@ -30,17 +30,22 @@ def full_street_address(street: Column, apt: Column) -> Column:
     return F.concat(street, F.lit(","), apt)
 
 
-# Text timestamps without a zone: a date, then optionally a time with optional fraction.
-_ZONELESS = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?\z"
+# A date, then optionally a time of hours and minutes, seconds with a fraction, and an offset.
+_INSTANT = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})([ T]([0-9]{2}:[0-9]{2})(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?\z"
 
 
 def parse_instant(c: Column) -> Column:
-    """ISO-8601 text with an offset or Z as that instant; zoneless text as UTC wall time.
+    """ISO-8601 text with an offset or Z as that instant; zoneless text as UTC wall time, a
+    date alone as its midnight.
 
     Any other text gives NULL. The result does not depend on the session time zone.
     """
-    zoned = F.when(c.rlike(_ZONELESS), F.concat(c, F.lit("Z"))).otherwise(c)
-    return zoned.try_cast("timestamp")
+    def part(group: int, missing: str) -> Column:
+        found = F.regexp_extract(c, _INSTANT, group)
+        return F.when(found == "", F.lit(missing)).otherwise(found)
+
+    full = F.concat(part(1, ""), F.lit("T"), part(3, "00:00"), part(4, ":00"), part(6, "Z"))
+    return F.when(c.rlike(_INSTANT), full).try_cast("timestamp")
 
 
 def mask_card(c: Column) -> Column:

@@ -181,12 +181,12 @@ def dormant_cards(holders: DataFrame, txns: DataFrame, as_of: str = "20231231",
     """Holder cards with no purchase in the ``days`` days up to ``as_of`` (yyyyMMdd)."""
     import datetime as dt
     end = dt.datetime.strptime(as_of, "%Y%m%d").date()
-    start_excl = (end - dt.timedelta(days=days)).strftime("%Y%m%d")
+    first = (end - dt.timedelta(days=days - 1)).strftime("%Y%m%d")
     hi = end.strftime("%Y%m%d")
     per_card = (txns.filter(F.col("TIMEID") <= F.lit(hi))
                     .groupBy("CREDIT_CARD_NO")
                     .agg(F.max("TIMEID").alias("LAST_TIMEID"),
-                         F.max(F.col("TIMEID") > F.lit(start_excl)).alias("ACTIVE")))
+                         F.max(F.col("TIMEID") >= F.lit(first)).alias("ACTIVE")))
     j = holders.select("CREDIT_CARD_NO", "SSN").join(per_card, "CREDIT_CARD_NO", "left")
     return (j.filter(~F.coalesce(F.col("ACTIVE"), F.lit(False)))
              .select("CREDIT_CARD_NO", "SSN", "LAST_TIMEID"))

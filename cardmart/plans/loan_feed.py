@@ -18,7 +18,8 @@ the URL again but appends no id twice.
 
 from __future__ import annotations
 
-import hashlib
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,8 +62,23 @@ def ingest_batch(spark: SparkSession, pages: DataFrame, root: str, batch_id: str
     write_once(good, _batch_path(root, "ingested_urls", batch_id))
 
 
-def batch_id_of(pages_path: str) -> str:
-    return hashlib.sha1(pages_path.encode()).hexdigest()[:16]
+def ingest_new(spark: SparkSession, pages: DataFrame, root: str) -> None:
+    """Ingest the fetched responses that the feed store at ``root`` doesn't have yet.
+
+    Batches that an earlier run archived but didn't finish are finished first. A run that
+    finds nothing new writes nothing, but for the first one, which makes the tables.
+    """
+    archived = committed_batches(spark, f"{root}/raw_responses", "batch=")
+    finished = committed_batches(spark, f"{root}/ingested_urls", "batch=")
+    for batch_id in sorted(archived.keys() - finished.keys()):
+        ingest_batch(spark, pages, root, batch_id)
+    known = _read_table(spark, root, "raw_responses")
+    if known is not None:
+        pages = pages.join(known.select("URL", "FETCHED_AT"), ["URL", "FETCHED_AT"], "left_anti")
+        pages = pages.join(_read_table(spark, root, "ingested_urls").select("URL"), "URL", "left_anti")
+        if pages.isEmpty():
+            return
+    ingest_batch(spark, pages, root, f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}")
 
 
 def loan_table(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.plans.inputs import table_root
-from cardmart.plans.loan_feed import batch_id_of, ingest_batch, loan_table
+from cardmart.plans.loan_feed import ingest_new, loan_table
 from cardmart.schemas import LOAN_COLUMNS, TXN_COLUMNS
 from cardmart.sources.tables import read_raw
 from cardmart.streaming import loan_feed as loan_stream
@@ -23,7 +23,7 @@ def _store(spark: SparkSession, job: str, source: str) -> str:
     return f"{table_root(spark, job)}/{hashlib.sha1(source.encode()).hexdigest()[:12]}"
 
 
-# Landed deliveries: files named like the table, in the data folder.
+# Landed deliveries: files, or folders of part files, named like the table, in the data folder.
 TXN_FILES = "card_txn*.parquet"
 PAGE_FILES = "loan_page*.parquet"
 
@@ -78,9 +78,9 @@ def stream_loan_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_loan_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the fetched loan-feed responses (archive, quarantine, append new ids) and
-    return the loan table of the feed store."""
+    """Ingest the fetched loan-feed responses that have landed since the last run (archive,
+    quarantine, append new ids) and return the loan table of the feed store."""
     src = f"{data_dir.rstrip('/')}/loan_page.parquet"
     root = _store(spark, "loan_feed", src)
-    ingest_batch(spark, read_raw(spark, data_dir, "loan_page"), root, batch_id_of(src))
+    ingest_new(spark, read_raw(spark, data_dir, "loan_page"), root)
     return loan_table(spark, root).select(*LOAN_COLUMNS, "SOURCE_URL")

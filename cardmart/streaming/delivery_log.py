@@ -96,14 +96,12 @@ class DeliveryLog:
 
 def stream_source(spark: SparkSession, path: str, schema: T.StructType,
                   max_files_per_trigger: int | None = None, file_pattern: str | None = None) -> DataFrame:
-    """A streaming read of the Parquet files landing in the folder ``path`` whose names
-    match ``file_pattern`` (all files when it is None)."""
+    """A streaming read of the Parquet files landing in the folder ``path``: of files, and
+    folders of part files, whose names match ``file_pattern`` (all files when it is None)."""
     reader = spark.readStream.schema(schema)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(f"{path.rstrip('/')}/{file_pattern}" if file_pattern else path)
 
 
 def run_to_completion(stream: DataFrame, handler, checkpoint: str, name: str | None = None) -> None:

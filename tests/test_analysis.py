@@ -3,13 +3,15 @@ brute-force union-find, and the loan model on held-out feed applications."""
 
 from __future__ import annotations
 
+import pytest
+import random
 import math
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from cardmart.functions import standard_type, year_month
-from cardmart.operators import approx, identity
+from cardmart.operators import reports, approx, identity
 from cardmart.plans import analysis
 from cardmart.plans.inputs import holders, transactions
 
@@ -123,10 +125,23 @@ def test_loan_model_on_held_out_feed(spark, data_dirs):
     assert auc >= 0.80 and acc >= 0.72
 
 
-def test_identity_clusters_on_a_long_chain(spark):
+@pytest.mark.parametrize("order", ["rising", "falling", "mixed"])
+def test_identity_clusters_on_a_long_chain(spark, order):
     # Made-up chain of 300 cards: cards 2j and 2j+1 share a phone, cards 2j-1 and 2j an email.
-    rows = [(None, f"{i:05d}", f"u{(i + 1) // 2}@chain.test", f"({i // 2:03d})000-0000") for i in range(300)]
+    numbers = list(range(300))
+    if order == "mixed":
+        random.Random(1).shuffle(numbers)
+    numbers = numbers[::-1] if order == "falling" else numbers
+    rows = [(None, f"{n:05d}", f"u{(i + 1) // 2}@chain.test", f"({i // 2:03d})000-0000") for i, n in enumerate(numbers)]
     nodes = spark.createDataFrame(rows, "SSN int, CREDIT_CARD_NO string, CUST_EMAIL string, CUST_PHONE string")
     got = {r[0]: (r[1], r[2]) for r in identity.identity_clusters(nodes).collect()}
     assert got == brute_force_clusters(nodes.collect())
     assert set(got.values()) == {("00000", 300)}
+
+
+def test_a_purchase_on_an_impossible_day_before_the_window_does_not_count(spark):
+    holders = spark.createDataFrame([("c1", 1), ("c2", 2), ("c3", 3)], "CREDIT_CARD_NO string, SSN int")
+    # Made-up days: 31 September, the window's first day, and none.
+    txns = spark.createDataFrame([("c1", "20230931"), ("c2", "20231001")], "CREDIT_CARD_NO string, TIMEID string")
+    got = reports.dormant_cards(holders, txns, "20231229", 90).collect()
+    assert sorted(tuple(r) for r in got) == [("c1", 1, "20230931"), ("c3", 3, None)]

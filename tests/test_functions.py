@@ -41,6 +41,14 @@ def test_parse_instant_offsets_zoneless_and_junk(spark):
     assert got[3:] == [None, None]
 
 
+def test_parse_instant_reads_whole_text_only(spark):
+    got = one_col(spark, ["2018-04-21", "2018-04-21 12:49", "2018-04-21T12:49-0400", "2018-04-21T12:49:02.5Z",
+                          "2022", "12:30", "2022-03", "2018-04-21 junk", "2018-02-30"], "string", cf.parse_instant)
+    assert got[:4] == [dt.datetime(2018, 4, 21), dt.datetime(2018, 4, 21, 12, 49), dt.datetime(2018, 4, 21, 16, 49),
+                       dt.datetime(2018, 4, 21, 12, 49, 2, 500000)]
+    assert got[4:] == [None] * 5
+
+
 def test_parse_instant_ignores_session_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:

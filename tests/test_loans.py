@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from cardmart.operators import loans
-from cardmart.plans.loan_feed import ingest_batch, loan_table, quarantine_table
+from cardmart.plans.loan_feed import ingest_batch, ingest_new, loan_table, quarantine_table
+from cardmart.sources.snapshots import write_once
 
 T = dt.datetime(2023, 12, 1)
 GOOD = ('[{"APPLICATION_ID": "A1", "CUST_SSN": 123, "APPLIED_AT": "2023-11-01T10:00:00Z", "LOAN_AMOUNT": "7600",'
@@ -71,6 +73,27 @@ def test_ingest_rerun_appends_no_id_twice(spark, tmp_path):
     assert quarantine_table(spark, root).filter("BODY IS NOT NULL").count() >= 3
 
 
+def test_each_run_takes_in_what_has_landed_since(spark, tmp_path):
+    root, all_pages = str(tmp_path / "feed"), pages(spark)
+    ingest_new(spark, all_pages.filter("URL < 'u4'"), root)
+    assert sorted(r[0] for r in loan_table(spark, root).select("APPLICATION_ID").collect()) == ["A1", "A2"]
+    # a run that stopped after archiving the first response of u4
+    write_once(all_pages.filter("URL = 'u4' and HTTP_STATUS = 503"), f"{root}/raw_responses/batch=stopped")
+    for _ in range(2):
+        ingest_new(spark, all_pages, root)
+        assert sorted(r[0] for r in loan_table(spark, root).select("APPLICATION_ID").collect()) == ["A1", "A2", "A4"]
+        assert len(os.listdir(f"{root}/raw_responses")) == 3
+    assert quarantine_table(spark, root).count() == 5
+
+
+def test_text_after_the_array_makes_a_page_bad(spark):
+    # Made-up bodies: a good array with something after it, or closed by what follows.
+    bodies = ['[{"A":1}]', ' [ {"A":1} ]\n', '[{"A":1}]<html>', '[{"A":1}][', '[{"A":1}],[{"A":2}]', '[{"A":1}] {"A":2}', '{"A":1}', "", "null"]
+    rows = [(b, T, 200, b, None) for b in bodies]
+    got = loans.parse_pages(spark.createDataFrame(rows, "URL string, FETCHED_AT timestamp, HTTP_STATUS bigint, BODY string, ERROR string"))
+    assert {r["URL"] for r in got.filter("GOOD").collect()} == set(bodies[:2])
+
+
 def test_approval_rates_and_bands(spark):
     rows = [("L1", "auto", 579, "Approved"), ("L2", "auto", 580, "Rejected"), ("L3", "auto", 800, "Approved"),
             ("L1", "auto", 579, "Approved"), ("L4", None, None, "Approved")]

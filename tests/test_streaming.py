@@ -155,3 +155,13 @@ def test_compacted_log_gives_the_same_answers(spark, data_dirs, tmp_path):
     assert store.log.read().count() < raw.count()
     assert rows(store.current()) == rows(current_transactions(raw))
     assert rows(ts.velocity_alerts(store.log.read(), threshold=2)) == rows(ts.velocity_alerts(raw, threshold=2))
+
+
+def test_a_table_in_part_files_streams_like_one_file(spark, data_dirs, tmp_path):
+    raw = small_deliveries(spark, data_dirs)
+    raw.repartition(3).write.parquet(str(tmp_path / "parts" / "card_txn.parquet"))
+    (tmp_path / "one").mkdir()
+    land_in_parts(raw, str(tmp_path / "one"), 1)
+    stores = [ts.run_upsert(spark, str(tmp_path / n), str(tmp_path / f"{n}-store"), file_pattern=FILES) for n in ("parts", "one")]
+    got, expected = (rows(s.current()) for s in stores)
+    assert got == expected and got
