@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.functions import standard_type, year_month
+from cardmart.session import ensure_checkpoint_dir
 
 # Relative standard deviation of the distinct-count sketches (1%).
 DISTINCT_RSD = 0.01
@@ -43,11 +44,12 @@ def approx_spend_quantiles_by_type(txns: DataFrame) -> DataFrame:
 def heavy_hitter_cards(txns: DataFrame, share: float = 0.01) -> DataFrame:
     """Cards carrying at least ``share`` of all transactions, with their counts.
 
-    Counts are exact: one partially aggregated count per card, filtered against the total,
-    which is a single number computed first."""
-    total = txns.count()
-    return (txns.groupBy("CREDIT_CARD_NO").agg(F.count(F.lit(1)).alias("APPROX_COUNT"))
-                .filter(F.col("APPROX_COUNT") >= F.lit(share * total)))
+    Counts are exact: one partially aggregated count per card, stored, and filtered against
+    their sum."""
+    ensure_checkpoint_dir(txns.sparkSession)
+    counts = txns.groupBy("CREDIT_CARD_NO").agg(F.count(F.lit(1)).alias("APPROX_COUNT")).checkpoint()
+    total = counts.agg(F.sum("APPROX_COUNT")).first()[0] or 0
+    return counts.filter(F.col("APPROX_COUNT") >= F.lit(share * total))
 
 
 def sample_by_type(txns: DataFrame, seed: int = 42, fraction: float = 0.01) -> DataFrame:

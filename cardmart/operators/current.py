@@ -8,7 +8,7 @@ in one task, and the columns a caller does not use are pruned from the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmart.operators.cleaning import clean_cardholders, clean_transactions
@@ -63,6 +63,15 @@ def latest_deliveries(raw_txn: DataFrame) -> DataFrame:
     return latest_by(raw_txn.select(*_RAW_TXN_COLUMNS), ["TRANSACTION_ID"], ["LOADED_AT"], _RAW_TXN_COLUMNS)
 
 
+def deliveries_of_matching(raw_txn: DataFrame, matches: Column) -> DataFrame:
+    """All deliveries of the transactions that have a delivery for which ``matches`` holds.
+
+    A latest delivery that matches is one of these, so a filter on the current transactions
+    made from them finds the same rows as on all, and only they are deduplicated."""
+    ids = raw_txn.filter(matches).select(F.col("TRANSACTION_ID").alias("MATCHING_ID")).distinct()
+    return raw_txn.join(ids, F.col("TRANSACTION_ID").eqNullSafe(F.col("MATCHING_ID")), "left_semi")
+
+
 def current_transactions(raw_txn: DataFrame) -> DataFrame:
     """One cleaned row per TRANSACTION_ID: its latest delivery. Deduplicating before cleaning
     gives the same rows as cleaning first, with less work."""

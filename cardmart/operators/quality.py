@@ -44,12 +44,6 @@ def transaction_rule_reasons(deliveries: DataFrame, branches: DataFrame) -> Data
     return d.withColumn("REASONS", reasons).drop("KNOWN_BRANCH")
 
 
-def quarantine_bad_transactions(deliveries: DataFrame, branches: DataFrame) -> DataFrame:
-    """Current transactions that break a rule, with every reason."""
-    r = transaction_rule_reasons(deliveries, branches)
-    return r.filter(F.size("REASONS") > 0).select("TRANSACTION_ID", "REASONS")
-
-
 def transaction_corrections(raw_txn: DataFrame) -> DataFrame:
     """Transactions delivered at two or more distinct load times: first and winning amounts."""
     first = F.min(F.struct("LOADED_AT", "TRANSACTION_VALUE"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.operators import analytics, approx, identity, loan_model
 from cardmart.operators.loans import loan_app_snapshot
-from cardmart.plans.inputs import holders, persist, raw, table_root, transactions
+from cardmart.plans.inputs import holders, persist, raw, stored_transactions, table_root, transactions
 
 
 def approx_distinct_cards_per_branch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_person_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holder records with different SSNs that share a name, address or email block."""
+    """Holder records with different SSNs that agree in name and in address, phone or email user."""
     return analytics.duplicate_person_candidates(holders(spark, data_dir))
 
 
@@ -58,7 +58,7 @@ def spend_forecast_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """An unusualness score for every current transaction, with its components."""
-    return analytics.transaction_anomaly_scores(transactions(spark, data_dir), raw(spark, data_dir, "branch_office"))
+    return analytics.transaction_anomaly_scores(stored_transactions(spark, data_dir), raw(spark, data_dir, "branch_office"))
 
 
 def loan_approval_model(spark: SparkSession, data_dir: str) -> DataFrame:

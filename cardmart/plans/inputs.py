@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cardmart.operators.cleaning import clean_branches
-from cardmart.operators.current import current_cardholders, current_transactions, latest_deliveries
-from cardmart.sources.snapshots import write_snapshot
+from cardmart.operators.current import (
+    current_cardholders, current_transactions, deliveries_of_matching, latest_deliveries,
+)
+from cardmart.schemas import HOLDER_COLUMNS
+from cardmart.sources.snapshots import read_snapshot, write_snapshot
 from cardmart.sources.tables import read_raw
 from cardmart.session import work_root
 
 
-def raw(spark: SparkSession, data_dir: str, name: str, keep_extra: bool = False) -> DataFrame:
+def raw(spark: SparkSession, data_dir: str, name: str, keep_extra: bool = False, file_format: str = "parquet") -> DataFrame:
     """The raw table ``name`` with its declared schema (and, with ``keep_extra``, any columns
     the schema does not name, after the declared ones)."""
-    return read_raw(spark, data_dir, name, keep_extra=keep_extra)
+    return read_raw(spark, data_dir, name, keep_extra=keep_extra, file_format=file_format)
 
 
 def holders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +25,23 @@ def holders(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_cardholders(raw(spark, data_dir, "cardholder"))
 
 
-def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current transactions: one cleaned row per TRANSACTION_ID, its latest delivery."""
-    return current_transactions(raw(spark, data_dir, "card_txn"))
+def saved_holders(spark: SparkSession) -> DataFrame:
+    """The holder table as a job saved it last."""
+    return read_snapshot(spark, table_root(spark, "current_cardholders")).select(*HOLDER_COLUMNS)
+
+
+def transactions(spark: SparkSession, data_dir: str, matches: Column | None = None) -> DataFrame:
+    """Current transactions: one cleaned row per TRANSACTION_ID, its latest delivery.
+
+    With ``matches``, a condition on raw deliveries, only those with a delivery that meets it;
+    filter the result again, as the latest delivery may not."""
+    deliveries = raw(spark, data_dir, "card_txn")
+    return current_transactions(deliveries if matches is None else deliveries_of_matching(deliveries, matches))
+
+
+def stored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current transactions, written once for a job that reads them several times."""
+    return persist(spark, transactions(spark, data_dir), "current_transactions")
 
 
 def winning_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

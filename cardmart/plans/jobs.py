@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cardmart.operators import billing, loans, lookups, quality, reports, requests, updates
 from cardmart.operators.cleaning import clean_branches, clean_cardholders, clean_transactions
 from cardmart.operators.current import cardholder_history as history_of
-from cardmart.plans.inputs import holders, persist, raw, transactions, winning_deliveries
+from cardmart.plans.inputs import holders, persist, raw, saved_holders, stored_transactions, transactions, winning_deliveries
 from cardmart.schemas import RAW_SCHEMAS, TXN_COLUMNS
 
 EXAMPLE_CARD = "5003253194392073"
@@ -48,27 +48,29 @@ def transactions_with_holder_as_of(spark: SparkSession, data_dir: str) -> DataFr
     """Each current transaction with the holder version valid on its purchase day."""
     from cardmart.operators.asof import attach_holder_as_of
     hist = history_of(raw(spark, data_dir, "cardholder"))
-    return attach_holder_as_of(transactions(spark, data_dir), hist)
+    return attach_holder_as_of(stored_transactions(spark, data_dir), hist)
 
 
 # Loads ---------------------------------------------------------------------------------
 
-def load_cardholders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean every delivered holder row, write the cleaned table and append it to the warehouse."""
+def load_cardholders(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> DataFrame:
+    """Clean every delivered holder row, write the cleaned table and append it to the warehouse.
+
+    ``file_format`` "json" or "json_lines" reads JSON files instead, here and in the other loads."""
     from cardmart.plans.loads import load_table
-    return load_table(spark, clean_cardholders(raw(spark, data_dir, "cardholder", keep_extra=True)), "customer")
+    return load_table(spark, clean_cardholders(raw(spark, data_dir, "cardholder", keep_extra=True, file_format=file_format)), "customer")
 
 
-def load_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_branches(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> DataFrame:
     """Clean every branch row (ZIP default, phone format), write it and append it to the warehouse."""
     from cardmart.plans.loads import load_table
-    return load_table(spark, clean_branches(raw(spark, data_dir, "branch_office", keep_extra=True)), "branch")
+    return load_table(spark, clean_branches(raw(spark, data_dir, "branch_office", keep_extra=True, file_format=file_format)), "branch")
 
 
-def load_card_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_card_transactions(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> DataFrame:
     """Clean every delivered transaction (day key, cents), write it and append it to the warehouse."""
     from cardmart.plans.loads import load_table
-    return load_table(spark, clean_transactions(raw(spark, data_dir, "card_txn", keep_extra=True)), "credit_card")
+    return load_table(spark, clean_transactions(raw(spark, data_dir, "card_txn", keep_extra=True, file_format=file_format)), "credit_card")
 
 
 def partitioned_transaction_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,14 +101,16 @@ def cardholder_details(spark: SparkSession, data_dir: str, card_no: str = EXAMPL
 def zip_month_transactions(spark: SparkSession, data_dir: str, zip_code: str = EXAMPLE_ZIP,
                            year=EXAMPLE_YEAR, month=EXAMPLE_MONTH) -> DataFrame:
     """Transactions that holders living in one ZIP made in one month, newest day first."""
-    return lookups.zip_month_transactions(holders(spark, data_dir), transactions(spark, data_dir),
+    return lookups.zip_month_transactions(holders(spark, data_dir),
+                                          transactions(spark, data_dir, lookups.delivered_in_month(year, month)),
                                           zip_code, year, month)
 
 
 def transactions_in_month(spark: SparkSession, data_dir: str, year=EXAMPLE_YEAR,
                           month=EXAMPLE_MONTH) -> DataFrame:
     """Current transactions of one calendar month (impossible days count in their stated month)."""
-    return lookups.transactions_in_month(transactions(spark, data_dir), year, month)
+    delivered = transactions(spark, data_dir, lookups.delivered_in_month(year, month))
+    return lookups.transactions_in_month(delivered, year, month)
 
 
 def cardholder_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +121,8 @@ def cardholder_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_statement(spark: SparkSession, data_dir: str, card_no: str = EXAMPLE_CARD,
                    date_from="20220101", date_to="20220331") -> DataFrame:
     """One card's transactions between two days, both included, newest first."""
-    return lookups.card_statement(transactions(spark, data_dir), card_no, date_from, date_to)
+    delivered = transactions(spark, data_dir, F.col("CREDIT_CARD_NO") == card_no)
+    return lookups.card_statement(delivered, card_no, date_from, date_to)
 
 
 # Bills ---------------------------------------------------------------------------------
@@ -125,7 +130,8 @@ def card_statement(spark: SparkSession, data_dir: str, card_no: str = EXAMPLE_CA
 def monthly_bill(spark: SparkSession, data_dir: str, card_no: str = EXAMPLE_CARD,
                  year=EXAMPLE_YEAR, month=EXAMPLE_MONTH) -> DataFrame:
     """One card's bill for one month, per SSN that used the card."""
-    return billing.monthly_bill(transactions(spark, data_dir), card_no, year, month)
+    matches = (F.col("CREDIT_CARD_NO") == card_no) & lookups.delivered_in_month(year, month)
+    return billing.monthly_bill(transactions(spark, data_dir, matches), card_no, year, month)
 
 
 def card_monthly_bills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,24 +164,33 @@ def batch_monthly_bills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Updates -------------------------------------------------------------------------------
 
+def _holders_to_edit(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
+    """The holders an edit starts from: "delivered" records, or the table "saved" last, with its edits."""
+    sources = {"delivered": lambda: holders(spark, data_dir), "saved": lambda: saved_holders(spark)}
+    if base not in sources:
+        raise ValueError(f"base must be one of {sorted(sources)}, got {base!r}")
+    return sources[base]()
+
+
 def update_cardholder_field(spark: SparkSession, data_dir: str, card_no: str = EXAMPLE_CARD,
                             field: str = "CUST_CITY", value: str | None = "Springfield",
-                            as_of=EXAMPLE_AS_OF) -> DataFrame:
+                            as_of=EXAMPLE_AS_OF, base: str = "delivered") -> DataFrame:
     """Set one field of one card's holder record, stamp it, and save a new holder snapshot."""
-    out = updates.update_cardholder_field(holders(spark, data_dir), card_no, field, value, as_of)
+    out = updates.update_cardholder_field(_holders_to_edit(spark, data_dir, base), card_no, field, value, as_of)
     return persist(spark, out, "current_cardholders")
 
 
 def reassign_card_number(spark: SparkSession, data_dir: str, old_card: str = EXAMPLE_CARD,
-                         new_card: str = "5003253194392081", as_of=EXAMPLE_AS_OF) -> DataFrame:
+                         new_card: str = "5003253194392081", as_of=EXAMPLE_AS_OF, base: str = "delivered") -> DataFrame:
     """Give a holder a new card number (refusing numbers already held) and save a new snapshot."""
-    out = updates.reassign_card_number(holders(spark, data_dir), old_card, new_card, as_of)
+    out = updates.reassign_card_number(_holders_to_edit(spark, data_dir, base), old_card, new_card, as_of)
     return persist(spark, out, "current_cardholders")
 
 
-def apply_cardholder_edits(spark: SparkSession, data_dir: str, as_of=EXAMPLE_AS_OF) -> DataFrame:
+def apply_cardholder_edits(spark: SparkSession, data_dir: str, as_of=EXAMPLE_AS_OF, base: str = "delivered") -> DataFrame:
     """Apply the edit batch; the collision check runs on the final state before writing."""
-    out = updates.apply_cardholder_edits(holders(spark, data_dir), raw(spark, data_dir, "cardholder_edit"), as_of)
+    edits = raw(spark, data_dir, "cardholder_edit")
+    out = updates.apply_cardholder_edits(_holders_to_edit(spark, data_dir, base), edits, as_of)
     return persist(spark, out, "current_cardholders")
 
 

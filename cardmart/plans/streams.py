@@ -10,9 +10,10 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardmart.plans.inputs import table_root
+from cardmart.plans.inputs import persist, table_root
 from cardmart.plans.loan_feed import ingest_new, loan_table
 from cardmart.schemas import LOAN_COLUMNS, TXN_COLUMNS
+from cardmart.sources.http import fetch_payloads
 from cardmart.sources.tables import read_raw
 from cardmart.streaming import loan_feed as loan_stream
 from cardmart.streaming import transactions as txn_stream
@@ -77,10 +78,18 @@ def stream_loan_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*LOAN_COLUMNS, "SOURCE_URL")
 
 
-def ingest_loan_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_loan_feed(spark: SparkSession, data_dir: str, urls: DataFrame | None = None, **fetch_options) -> DataFrame:
     """Ingest the fetched loan-feed responses that have landed since the last run (archive,
-    quarantine, append new ids) and return the loan table of the feed store."""
+    quarantine, append new ids) and return the loan table of the feed store.
+
+    With ``urls``, a table with a URL column, those pages are fetched now and ingested instead;
+    ``fetch_options`` are those of ``fetch_payloads``."""
     src = f"{data_dir.rstrip('/')}/loan_page.parquet"
     root = _store(spark, "loan_feed", src)
-    ingest_new(spark, read_raw(spark, data_dir, "loan_page"), root)
+    if urls is None:
+        pages = read_raw(spark, data_dir, "loan_page")
+    else:
+        # stored first, so that each page is fetched once however often the rows are read
+        pages = persist(spark, fetch_payloads(urls, **fetch_options), "fetched_loan_pages")
+    ingest_new(spark, pages, root)
     return loan_table(spark, root).select(*LOAN_COLUMNS, "SOURCE_URL")

@@ -64,6 +64,13 @@ def test_month_lookup_prunes_stored_table(spark, data_dirs):
     assert sorted(r[0] for r in stmt.collect()) == sorted(r[0] for r in plain.collect())
 
 
+def test_narrow_lookups_deduplicate_only_what_can_match(spark, data_dirs):
+    bill = jobs.monthly_bill(spark, data_dirs["sf0.001"])._jdf.queryExecution().executedPlan().treeString()
+    assert "EqualTo(CREDIT_CARD_NO,5003253194392073)" in bill and "LeftSemi" in bill
+    month = jobs.transactions_in_month(spark, data_dirs["sf0.001"])._jdf.queryExecution().executedPlan().treeString()
+    assert "EqualTo(YEAR,2022)" in month and "EqualTo(MONTH,3)" in month
+
+
 def test_stream_source_is_a_stream(spark, data_dirs):
     from cardmart.schemas import CARD_TXN_RAW
     from cardmart.streaming.delivery_log import stream_source

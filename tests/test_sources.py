@@ -109,11 +109,18 @@ def test_parse_payloads_with_and_without_schema(spark, tmp_path):
 def test_load_keeps_unnamed_columns(spark, tmp_path):
     from cardmart.plans import jobs
     # Made-up branch delivery with a column the mapping does not name.
-    df = spark.createDataFrame([(1, "Main", None, "5551234567", "2019-01-01 00:00:00", "north")],
-                               "BRANCH_CODE bigint, BRANCH_NAME string, BRANCH_ZIP bigint, BRANCH_PHONE string, "
+    df = spark.createDataFrame([(1, "Main", None, "Town", "NY", None, "5551234567", "2019-01-01 00:00:00", "north")],
+                               "BRANCH_CODE bigint, BRANCH_NAME string, BRANCH_STREET string, BRANCH_CITY string, BRANCH_STATE string, BRANCH_ZIP bigint, BRANCH_PHONE string, "
                                "LAST_UPDATED string, REGION string")
     df.write.parquet(str(tmp_path / "branch_office.parquet"))
     out = jobs.load_branches(spark, str(tmp_path))
     row = out.first()
     assert out.columns[-1] == "REGION" and row["REGION"] == "north"
     assert row["BRANCH_ZIP"] == "99999" and row["BRANCH_PHONE"] == "(555)123-4567" and row["BRANCH_STREET"] is None
+
+
+def test_a_missing_declared_column_is_an_error(spark, tmp_path):
+    from cardmart.plans import jobs
+    spark.range(1).withColumnRenamed("id", "BRANCH_CODE").write.parquet(str(tmp_path / "branch_office.parquet"))
+    with pytest.raises(ValueError, match="BRANCH_NAME"):
+        jobs.load_branches(spark, str(tmp_path))
