@@ -6,8 +6,9 @@ often as they share runs of words in the same order. Texts that share one of SKE
 with the first document of that sketch by aligning their words, and linked if few of them differ.
 
 Exact copies are gathered before, so a group of thousands counts once. Pairs are never listed within
-a group: each document meets one other a sketch. What stays without a link meets again, until
-nothing more is found.
+a group: each document meets the first of a sketch. Those that aren't near it meet the first of the
+others, so that a sketch shared by different texts hides no link between them. From then on only
+texts still without a link meet, until nothing more is found.
 """
 
 from __future__ import annotations
@@ -182,16 +183,20 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     keys = members.groupBy("sketch").agg(F.min("doc_id").alias("leader"), shared.alias("shared")).where("shared")
     members = members.join(keys.select("sketch"), "sketch").checkpoint()
     words = _words_of(documents, members.select("doc_id").distinct()).checkpoint()
-    links, left = None, members
+    links, left, meeting = None, members, 0
     while True:
         leaders = left.groupBy("sketch").agg(F.min("doc_id").alias("leader"))
-        pairs = left.join(leaders, "sketch").where("doc_id <> leader").select("doc_id", "leader").distinct()
-        found = _linked(pairs, words).checkpoint()
-        if found.isEmpty():
+        led = left.join(leaders, "sketch").where("doc_id <> leader")
+        found = _linked(led.select("doc_id", "leader").distinct(), words).checkpoint()
+        meeting += 1
+        if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+        elif meeting > 1:
             break
-        links = found if links is None else links.unionByName(found)
-        done = found.select("doc_id").union(found.select("leader")).distinct()
-        left = left.join(done, "doc_id", "left_anti").checkpoint()
+        left = led.join(found, ["doc_id", "leader"], "left_anti").select("sketch", "doc_id")
+        if meeting > 1 and links is not None:
+            left = left.join(links.select("doc_id").union(links.select("leader")).distinct(), "doc_id", "left_anti")
+        left = left.checkpoint()
     if links is None:
         return copies.select("doc_id", F.col("first").alias("class_id")).distinct()
     joined = links.select(F.col("doc_id").alias("NODE"), F.col("leader").alias("KEY")).union(links.select("leader", "leader")).distinct()

@@ -60,6 +60,22 @@ def test_copies_are_found_and_others_stay(spark):
     assert kept.columns == documents.columns and sorted(r.doc_id for r in kept.collect()) == sorted(least.values())
 
 
+def test_chains_of_edits_are_one_class(spark):
+    draw = random.Random(3)
+    new = lambda n: ["".join(draw.choices("abcdefghij", k=5)) for _ in range(n)]
+    numbers = draw.sample(range(10_000), 30 * 16)
+    rows, least = [], {}
+    for k in range(30):
+        words, own = new(200), numbers[k * 16 : k * 16 + 16]
+        for step, number in enumerate(own):
+            # each version replaces eight more words, so that the first and the last have few in common
+            words = words[: step * 8] + new(8) + words[step * 8 + 8 :]
+            rows.append((number, " ".join(words)))
+            least[number] = min(own)
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(documents).collect()} == least
+
+
 def test_odd_rows(spark):
     rows = [(5, None), (4, ""), (9, " \n"), (1, "two words"), (2, "two WORDS"), (3, "two word"), (None, "two words"), (7, "x " * 20_000), (8, "x " * 20_001)]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
