@@ -72,9 +72,40 @@ def apply_cardholder_edits(holders: DataFrame, edits: DataFrame, as_of, check: b
     """Apply a batch of edits keyed by the card held before the batch; the valid edit with
     the highest EDIT_SEQ wins per card and field, NULL values set NULL.
 
+    Raises ``CardCollisionError`` if two holders would end with the same card.
+    """
+    result = _edited_holders(holders, edits, as_of).select(*HOLDER_COLUMNS)
+    if check:
+        check_card_collisions(result)
+    return result
+
+
+def rekey_transactions(transactions: DataFrame, holders: DataFrame, edits: DataFrame, as_of) -> DataFrame:
+    """Transactions with the card number and SSN that their holder has after the edits.
+
+    The holder is the one who held the transaction's card before. The SSN only changes where it was the
+    holder's; where an edit leaves no value, the transaction keeps its own. REKEYED tells whether either
+    changed. Only holders whose card or SSN changed meet the transactions. Raises ``CardCollisionError``
+    if two holders would end with the same card.
+    """
+    edited = _edited_holders(holders, edits, as_of)
+    check_card_collisions(edited)
+    new_card, new_ssn = F.col("CREDIT_CARD_NO"), F.col("SSN").cast("long")
+    changes = (edited.filter((new_card != F.col("CARD_BEFORE")) | ~F.col("SSN").eqNullSafe(F.col("SSN_BEFORE")))
+                     .select("CARD_BEFORE", "SSN_BEFORE", new_card.alias("CARD_AFTER"), new_ssn.alias("SSN_AFTER")))
+    card = F.coalesce("CARD_AFTER", "CREDIT_CARD_NO")
+    ssn = F.when(F.col("CUST_SSN") == F.col("SSN_BEFORE"), F.coalesce("SSN_AFTER", "CUST_SSN")).otherwise(F.col("CUST_SSN"))
+    rekeyed = ~(card.eqNullSafe(F.col("CREDIT_CARD_NO")) & ssn.eqNullSafe(F.col("CUST_SSN")))
+    return (transactions.join(changes, F.col("CREDIT_CARD_NO") == F.col("CARD_BEFORE"), "left")
+                        .select("TRANSACTION_ID", card.alias("CREDIT_CARD_NO"), ssn.alias("CUST_SSN"), "TRANSACTION_VALUE", "TIMEID",
+                                rekeyed.alias("REKEYED")))
+
+
+def _edited_holders(holders: DataFrame, edits: DataFrame, as_of) -> DataFrame:
+    """The holders after the edits, with CARD_BEFORE and SSN_BEFORE.
+
     The winning edits of a card are gathered into one map (at most twelve entries), joined
     to the holders, and applied in a single projection whatever the number of edits.
-    Raises ``CardCollisionError`` if two holders would end with the same card.
     """
     applied = classify_edits(holders, edits).filter(F.col("OUTCOME") == "applied")
     per_card = (applied.groupBy(F.col("CREDIT_CARD_NO").alias("E_CARD"))
@@ -97,10 +128,7 @@ def apply_cardholder_edits(holders: DataFrame, edits: DataFrame, as_of, check: b
             cols.append(pick(c).alias(c))
         else:
             cols.append(F.col(c))
-    result = j.select(*cols)
-    if check:
-        check_card_collisions(result)
-    return result
+    return j.select(*cols, F.col("CREDIT_CARD_NO").alias("CARD_BEFORE"), F.col("SSN").alias("SSN_BEFORE"))
 
 
 def check_card_collisions(holders: DataFrame) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardmart.operators import analytics, approx, identity, loan_model
+from cardmart.operators import analytics, approx, households, identity, lapse_model, loan_model
 from cardmart.operators.loans import loan_app_snapshot
 from cardmart.plans.inputs import holders, persist, raw, stored_transactions, table_root, transactions
 
@@ -70,10 +70,24 @@ def loan_approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return persist(spark, scored, "loan_approval_scores")
 
 
-def write_model_path(spark: SparkSession) -> str:
-    """A fresh versioned folder for a fitted loan model."""
+def household_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards, contact, card spend and loan applications of each household."""
+    current = persist(spark, holders(spark, data_dir), "household_members")
+    return households.household_profile(identity.identity_clusters(current), current, transactions(spark, data_dir), raw(spark, data_dir, "loan_app"))
+
+
+def card_lapse_model(spark: SparkSession, data_dir: str, as_of: str = "20231201") -> DataFrame:
+    """Train on the days before ``as_of``, save the model, and write every card's chance of going unused."""
+    activity = persist(spark, lapse_model.card_activity(transactions(spark, data_dir), as_of), "card_activity")
+    model = lapse_model.train(activity, as_of)
+    if model is not None:
+        model.write().save(write_model_path(spark, "card_lapse_model"))
+    return persist(spark, lapse_model.score(model, activity, as_of), "card_lapse_scores")
+
+
+def write_model_path(spark: SparkSession, name: str = "loan_approval_model") -> str:
+    """A fresh versioned folder for a fitted model."""
     import time
     import uuid
-    return f"{table_root(spark, 'loan_approval_model')}/v={time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
-
+    return f"{table_root(spark, name)}/v={time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
 

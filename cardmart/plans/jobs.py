@@ -199,6 +199,13 @@ def cardholder_edit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.cardholder_edit_audit(holders(spark, data_dir), raw(spark, data_dir, "cardholder_edit"))
 
 
+def rekey_transaction_history(spark: SparkSession, data_dir: str, as_of=EXAMPLE_AS_OF) -> DataFrame:
+    """Current transactions under the card numbers and SSNs that their holders have after the edit
+    batch, written as a table of their own."""
+    out = updates.rekey_transactions(transactions(spark, data_dir), holders(spark, data_dir), raw(spark, data_dir, "cardholder_edit"), as_of)
+    return persist(spark, out, "rekeyed_transactions")
+
+
 # Quality -------------------------------------------------------------------------------
 
 def quarantine_bad_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,6 +326,12 @@ def running_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.running_monthly_spend(transactions(spark, data_dir))
 
 
+def monthly_spend_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase month's spend as known at the end of each month in which deliveries landed."""
+    from cardmart.operators.restatements import monthly_spend_restatements as restatements_of
+    return restatements_of(raw(spark, data_dir, "card_txn"))
+
+
 def dormant_cards(spark: SparkSession, data_dir: str, as_of: str = "20231231", days: int = 90) -> DataFrame:
     """Holder cards with no purchase in the last N days before a reference day."""
     return reports.dormant_cards(holders(spark, data_dir), transactions(spark, data_dir), as_of, days)
