@@ -30,6 +30,7 @@ IN_SKETCH = 3
 SIMILARITY = 0.8
 BAND = 8
 _ALIGNED = 128
+_RUN_FACTOR = 0x3C6EF372
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -115,16 +116,26 @@ def banded_distances(pairs: list[tuple[np.ndarray, np.ndarray]], band: int) -> n
     return out
 
 
+def _common_runs(a: np.ndarray, b: np.ndarray, size: int) -> int:
+    """How many runs of ``size`` words both have, repeats counted."""
+    sums = [sum(x[k : max(0, len(x) - size + 1) + k] * (2 * _RUN_FACTOR * k + 1) for k in range(size)) for x in (a, b)]
+    (own, times), (other, others) = (np.unique(x, return_counts=True) for x in sums)
+    _, i, j = np.intersect1d(own, other, assume_unique=True, return_indices=True)
+    return int(np.minimum(times[i], others[j]).sum())
+
+
+def _may_be_within(a: np.ndarray, b: np.ndarray, edits: int) -> bool:
+    """False only if more than ``edits`` words differ: an edit takes away at most ``size`` of the runs of that size."""
+    longer = max(len(a), len(b))
+    return all(_common_runs(a, b, size) >= longer - size + 1 - size * edits for size in (1, 2, 3) if longer >= size)
+
+
 def are_near(pairs: list[tuple[np.ndarray, np.ndarray]], similarity: float = SIMILARITY) -> np.ndarray:
     """Whether at most 1 - ``similarity`` of the longer sequence's words must be edited to get the other."""
     allowed = np.array([int((1 - similarity) * max(len(a), len(b)) + 1e-9) for a, b in pairs])
-    near, candidates = np.zeros(len(pairs), bool), []
-    for k, (a, b) in enumerate(pairs):
-        # words that only one text has cost an edit each
-        counts = np.unique(np.concatenate([np.unique(a), np.unique(b)]), return_counts=True)[1]
-        if abs(len(a) - len(b)) <= allowed[k] and (len(counts) - (counts == 2).sum()) <= 2 * allowed[k]:
-            candidates.append(k)
-    core = {k: _trimmed(*pairs[k]) for k in candidates}
+    near = np.zeros(len(pairs), bool)
+    core = {k: _trimmed(a, b) for k, (a, b) in enumerate(pairs) if abs(len(a) - len(b)) <= allowed[k]}
+    candidates = [k for k, (a, b) in core.items() if _may_be_within(a, b, int(allowed[k]))]
     band = BAND
     while candidates:
         for at in range(0, len(candidates), _ALIGNED):
