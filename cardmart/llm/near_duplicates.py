@@ -5,10 +5,11 @@ come before in the text, and keeps them in the order of the text: two texts shar
 often as they share runs of words in the same order. Texts that share one of SKETCHES are compared
 with the first document of that sketch by aligning their words, and linked if few of them differ.
 
-Exact copies are gathered before, so a group of thousands counts once. Pairs are never listed within
-a group: each document meets the first of a sketch. Those that aren't near it meet the first of the
-others, so that a sketch shared by different texts hides no link between them. From then on only
-texts still without a link meet, until nothing more is found.
+Exact copies are gathered before, so a group of thousands counts once. First each document meets the
+first of its sketches only, which joins most copies. Then all that share a sketch meet, unless links
+already join them: those of a small sketch at once, those of a large one LEADERS at a time. Large
+sketches that still hold different texts are split by words, so that only texts meet that have rare
+words in common, as near ones must. The search ends when no sketch has texts left to meet.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ SKETCHES = 12
 IN_SKETCH = 3
 SIMILARITY = 0.8
 BAND = 8
+LEADERS = 32
 _ALIGNED = 128
 _RUN_FACTOR = 0x3C6EF372
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
@@ -176,6 +178,63 @@ def _words_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(work, "doc_id long, words binary")
 
 
+def _apart(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """Members (sketch, doc_id) of sketches that hold more than one group of ``joined``, (doc_id, group).
+
+    Added are their group, how many of it are in the sketch (kin), and how many members that has (size).
+    """
+    placed = members.select("sketch", "doc_id").join(joined, "doc_id")
+    kin = placed.groupBy("sketch", "group").agg(F.count(F.lit(1)).alias("kin"))
+    sizes = kin.groupBy("sketch").agg(F.sum("kin").alias("size"), F.count(F.lit(1)).alias("groups")).where("groups > 1").drop("groups")
+    return placed.join(kin.join(sizes, "sketch"), ["sketch", "group"])
+
+
+def _meeting(members: DataFrame, leaders: int) -> tuple[DataFrame, DataFrame]:
+    """(pairs (doc_id, leader) of different groups, members that have not led).
+
+    All lead in sketches of at most ``leaders`` members, and up to that many in others. Those with the least
+    kin come first: once they have met the rest, a sketch with one large group is done.
+    """
+    seat = F.when(F.col("size") <= leaders, F.col("doc_id")).otherwise(F.pmod(F.xxhash64("doc_id"), F.lit(leaders)))
+    first = members.groupBy("sketch", seat.alias("seat")).agg(F.min(F.struct("kin", "doc_id", "group")).alias("first"))
+    led = first.select("sketch", F.col("first.doc_id").alias("leader"), F.col("first.group").alias("other"))
+    pairs = members.join(led, "sketch").where("group <> other").select(F.greatest("doc_id", "leader").alias("doc_id"), F.least("doc_id", "leader").alias("leader"))
+    return pairs.distinct(), members.join(led.select("sketch", F.col("leader").alias("doc_id")), ["sketch", "doc_id"], "left_anti")
+
+
+def _join_groups(joined: DataFrame, found: DataFrame) -> DataFrame:
+    """``joined`` (doc_id, group) after the links ``found`` (doc_id, leader); a group's name is its least id."""
+    ends = found.join(joined, "doc_id").select("leader", F.col("group").alias("NODE")).join(joined.withColumnRenamed("doc_id", "leader"), "leader")
+    links = ends.select("NODE", F.col("group").alias("KEY"))
+    links = links.union(links.select("KEY", "KEY")).distinct().checkpoint()
+    labels = connected_components(links.select("NODE").distinct(), links).withColumnRenamed("NODE", "group")
+    return joined.join(labels, "group", "left").select("doc_id", F.coalesce("LABEL", "group").alias("group")).checkpoint()
+
+
+def _split(members: DataFrame, words: DataFrame) -> DataFrame:
+    """Members (sketch, doc_id) of smaller sketches, in which all near texts of a sketch still meet.
+
+    Of n words at most a fifth differ between near texts. So if each text lists one more than a fifth of its
+    words, the rarest in the sketch first, near ones have a listed word in common.
+    """
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                own = np.frombuffer(batch.column(2)[k].as_py(), np.uint32).astype(np.uint64)
+                listed = int((1 - SIMILARITY) * len(own) + 1e-9) + 1
+                marked = _marked(own, np.array([0, len(own)]))
+                columns = [np.full(len(own), batch.column(0)[k].as_py()), np.full(len(own), batch.column(1)[k].as_py()), marked.view(np.int64), np.full(len(own), listed, np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["sketch", "doc_id", "word", "listed"])
+
+    spread = members.select("sketch", "doc_id").join(words, "doc_id").select("sketch", "doc_id", "words").mapInArrow(work, "sketch long, doc_id long, word long, listed int").checkpoint()
+    common = spread.groupBy("sketch", "word").agg(F.count(F.lit(1)).alias("n"))
+    rarest = F.slice(F.sort_array(F.collect_list(F.struct("n", "word"))), F.lit(1), F.first("listed"))
+    lists = spread.join(common, ["sketch", "word"]).groupBy("sketch", "doc_id").agg(rarest.alias("words"))
+    parts = lists.select("sketch", "doc_id", F.explode("words").alias("part")).where("part.n > 1")
+    return parts.select(F.xxhash64("sketch", "part.word").alias("sketch"), "doc_id").distinct()
+
+
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """(doc_id, class_id) of every document (doc_id long, text): the least id of those it is near, step by step.
 
@@ -191,30 +250,22 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     copies = sketches.select("doc_id", "same").join(firsts, "same").select("doc_id", "first")
     distinct = sketches.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
     members = distinct.select("doc_id", F.explode("sketches").alias("sketch")).distinct()
-    shared = F.count(F.lit(1)) > 1
-    keys = members.groupBy("sketch").agg(F.min("doc_id").alias("leader"), shared.alias("shared")).where("shared")
-    members = members.join(keys.select("sketch"), "sketch").checkpoint()
+    keys = members.groupBy("sketch").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = members.join(keys, "sketch").checkpoint()
     words = _words_of(documents, members.select("doc_id").distinct()).checkpoint()
-    links, left, meeting = None, members, 0
-    while True:
-        leaders = left.groupBy("sketch").agg(F.min("doc_id").alias("leader"))
-        led = left.join(leaders, "sketch").where("doc_id <> leader")
-        found = _linked(led.select("doc_id", "leader").distinct(), words).checkpoint()
-        meeting += 1
+    joined = members.select("doc_id", F.col("doc_id").alias("group")).distinct().checkpoint()
+    left, leaders, whole = members.select("sketch", "doc_id", F.col("doc_id").alias("group"), F.lit(1).alias("kin"), "size"), 1, True
+    while not left.isEmpty():
+        pairs, left = _meeting(left, leaders)
+        found = _linked(pairs, words).checkpoint()
         if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-        elif meeting > 1:
-            break
-        left = led.join(found, ["doc_id", "leader"], "left_anti").select("sketch", "doc_id")
-        if meeting > 1 and links is not None:
-            left = left.join(links.select("doc_id").union(links.select("leader")).distinct(), "doc_id", "left_anti")
-        left = left.checkpoint()
-    if links is None:
-        return copies.select("doc_id", F.col("first").alias("class_id")).distinct()
-    joined = links.select(F.col("doc_id").alias("NODE"), F.col("leader").alias("KEY")).union(links.select("leader", "leader")).distinct()
-    labels = connected_components(joined.select("NODE").distinct(), joined)
-    classes = copies.join(labels.select(F.col("NODE").alias("first"), "LABEL"), "first", "left")
-    return classes.select("doc_id", F.coalesce("LABEL", "first").alias("class_id")).distinct()
+            joined = _join_groups(joined, found)
+        left = _apart(left, joined).checkpoint()
+        if leaders > 1 and whole and not left.isEmpty():
+            left, whole = _apart(_split(left, words), joined).checkpoint(), False
+        leaders = LEADERS
+    classes = copies.join(joined.withColumnRenamed("doc_id", "first"), "first", "left")
+    return classes.select("doc_id", F.coalesce("group", "first").alias("class_id")).distinct()
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:

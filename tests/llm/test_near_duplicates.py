@@ -2,7 +2,8 @@ import random
 
 import numpy as np
 
-from cardmart.llm.near_duplicates import are_near, banded_distances, drop_near_duplicates, near_duplicate_classes
+from cardmart.llm.near_duplicates import SHINGLE_WORDS, _marked, are_near, banded_distances, drop_near_duplicates, near_duplicate_classes, order_sketches
+from cardmart.llm.textbytes import Words, shingles
 
 
 def distance(a, b):
@@ -76,6 +77,51 @@ def test_chains_of_edits_are_one_class(spark):
     assert {r.doc_id: r.class_id for r in near_duplicate_classes(documents).collect()} == least
 
 
+def sketches(words):
+    data = np.frombuffer(" ".join(words).encode(), np.uint8)
+    found = Words(data, np.array([0, len(data)]))
+    return order_sketches(_marked(*shingles(found.hashes(), found.first, SHINGLE_WORDS)))
+
+
+def rewritten(draw, words, changes, allowed):
+    """``words`` with this many replaced, one at a time, where ``allowed`` accepts the sketches that come of it."""
+    words, places = list(words), draw.sample(range(len(words)), len(words))
+    for k in places:
+        if not changes:
+            break
+        old, words[k] = words[k], "".join(draw.choices("klmnopqrst", k=6))
+        if allowed(sketches(words)):
+            changes -= 1
+        else:
+            words[k] = old
+    assert not changes
+    return words
+
+
+def classes_of(spark, texts):
+    documents = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id long, text string")
+    return {r.doc_id: r.class_id for r in near_duplicate_classes(documents).collect()}
+
+
+def test_different_texts_with_the_same_sketches_hide_no_link(spark):
+    draw = random.Random(4)
+    z = ["".join(draw.choices("abcdefghij", k=5)) for _ in range(800)]
+    own = sketches(z)
+    same = lambda other: (other == own).all()
+    texts = {1: rewritten(draw, z, 240, same), 2: rewritten(draw, z, 240, same), 3: z, 4: rewritten(draw, z, 5, same)}
+    assert classes_of(spark, texts) == {1: 1, 2: 2, 3: 3, 4: 3}
+
+
+def test_many_texts_that_share_a_sketch_all_meet(spark):
+    draw = random.Random(6)
+    z = ["".join(draw.choices("abcdefghij", k=5)) for _ in range(800)]
+    own = sketches(z)
+    same = lambda other: (other == own).all()
+    texts = {k: rewritten(draw, z, 240, same) for k in range(80)}
+    texts |= {100 + k: rewritten(draw, texts[k], 5, same) for k in range(0, 80, 9)}
+    assert classes_of(spark, texts) == {k: k % 100 for k in texts}
+
+
 def test_odd_rows(spark):
     rows = [(5, None), (4, ""), (9, " \n"), (1, "two words"), (2, "two WORDS"), (3, "two word"), (None, "two words"), (7, "x " * 20_000), (8, "x " * 20_001)]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
