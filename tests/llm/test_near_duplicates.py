@@ -112,6 +112,22 @@ def test_different_texts_with_the_same_sketches_hide_no_link(spark):
     assert classes_of(spark, texts) == {1: 1, 2: 2, 3: 3, 4: 3}
 
 
+def test_a_text_with_links_still_meets_those_without(spark):
+    draw = random.Random(9)
+    z = ["".join(draw.choices("abcdefghij", k=5)) for _ in range(800)]
+    own = sketches(z)
+    # one sketch of ``linked`` is new, and ``other`` has just that one: it is near ``linked`` and never meets ``z``
+    linked = next(t for t in (rewritten(draw, z, 1, lambda _: True) for _ in range(10_000)) if (sketches(t) != own).sum() == 1)
+    new = int(np.flatnonzero(sketches(linked) != own)[0])
+    other = linked
+    while np.isin(sketches(other), own).any():
+        other = rewritten(draw, other, 1, lambda s: s[new] == sketches(linked)[new])
+    assert sum(a != b for a, b in zip(other, linked)) < 150
+    same = lambda s: (s == own).all()
+    texts = {1: rewritten(draw, z, 240, same), 2: rewritten(draw, z, 240, same), 3: other, 4: linked, 5: rewritten(draw, z, 40, same)}
+    assert classes_of(spark, texts) == {1: 1, 2: 2, 3: 3, 4: 3, 5: 3}
+
+
 def test_many_texts_that_share_a_sketch_all_meet(spark):
     draw = random.Random(6)
     z = ["".join(draw.choices("abcdefghij", k=5)) for _ in range(800)]
