@@ -1,4 +1,4 @@
-"""Removal of lines that repeat an earlier line, but for one word at most.
+"""Removal of lines that repeat an earlier line, long ones also if a word differs.
 
 Two lines within one inserted, dropped or replaced word become equal when each loses at most one
 word. So each line emits hashed keys of itself and of all its versions with one word left out;
@@ -8,6 +8,7 @@ one word apart. The earliest line, by doc_id and place, stays.
 So many keys for each word of a corpus would outweigh the text. But lines one word apart also agree
 in their first or last half, so a first round keeps from the join every line that shares neither
 half with another line. No pairs are listed: each key only learns the earliest line that has it.
+Short lines take part in the first round with their whole words alone.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ _ODD = np.uint64(1)
 
 
 class _Lines:
-    """The long enough lines of a block's texts, as runs of word hashes."""
+    """The lines with words of a block's texts, as runs of word hashes; ``long`` are those that may differ in one."""
 
     def __init__(self, documents: pa.Table, least_words: int) -> None:
         data, offsets = column_bytes(documents["text"])
@@ -49,18 +50,20 @@ class _Lines:
         bounds = np.concatenate(first)
         self.text, self.line = (np.concatenate([*x, np.zeros(0, np.int64)]).astype(np.int64) for x in (text, line))
         self.counts = np.bincount(self.text, minlength=len(documents))
-        long = np.diff(bounds) >= least_words
-        self.start, self.end, self.text, self.line = bounds[:-1][long], bounds[1:][long], self.text[long], self.line[long]
+        filled = np.diff(bounds) > 0
+        self.start, self.end, self.text, self.line = bounds[:-1][filled], bounds[1:][filled], self.text[filled], self.line[filled]
+        self.long = np.flatnonzero(self.end - self.start >= least_words)
         self.doc = ids[self.text] if len(ids) else self.text
         self.whole = self.sums.of(self.start, self.end)
 
     def halves(self) -> tuple[np.ndarray, np.ndarray]:
-        """(keys, line): the first and last half of each line, as long as for itself and for a line one word shorter."""
-        keys, lines, length = [], [], self.end - self.start
+        """(keys, line): the first and last half of each long line, as long as for itself and for a line one word shorter."""
+        start, end = self.start[self.long], self.end[self.long]
+        keys, lines, length = [], [], end - start
         for half in (length // 2, (length - 1) // 2):
             sized = half.astype(np.uint64)
-            keys += [mix(self.sums.of(self.start, self.start + half) + sized), mix(self.sums.of(self.end - half, self.end) + sized * np.uint64(3))]
-            lines += [np.arange(len(length))] * 2
+            keys += [mix(self.sums.of(start, start + half) + sized), mix(self.sums.of(end - half, end) + sized * np.uint64(3))]
+            lines += [self.long] * 2
         return np.concatenate(keys) | _ODD, np.concatenate(lines)
 
     def variants(self, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,9 +153,9 @@ def _second_answer(keys: np.ndarray, facts: np.ndarray) -> np.ndarray:
 def deduplicate_lines(documents: DataFrame, least_words: int = LEAST_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Documents (doc_id long, text, any more columns) without lines that repeat an earlier one.
 
-    Lines count as repeats if their words, split at white space and with A-Z in lower case, are equal
-    but for one inserted, dropped or replaced word. Lines of fewer than ``least_words`` words stay:
-    one word would be much of them. Every document stays, though its text may be empty. Columns
+    Lines count as repeats if their words, split at white space and with A-Z in lower case, are equal.
+    Lines of ``least_words`` words or more may differ in one inserted, dropped or replaced word; one word
+    would be much of a shorter line. Lines without words stay. Every document stays, though its text may be empty. Columns
     ``lines`` and ``removed_lines`` are added, in place of any with these names. A null text stays
     null. Rows that repeat a doc_id are one document to others and don't remove each other's lines;
     rows without an id come last.

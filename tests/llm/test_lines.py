@@ -17,10 +17,10 @@ def brute_force(rows):
         kept = []
         for line in text.split("\n"):
             words = line.lower().split()
-            if len(words) < LEAST_WORDS or not any(one_word_apart(words, w) for w in seen):
+            near = [w for w in seen if w == words or min(len(w), len(words)) >= LEAST_WORDS and one_word_apart(words, w)]
+            if not words or not near:
                 kept.append(line)
-            if len(words) >= LEAST_WORDS:
-                seen.append(words)
+            seen.append(words)
         out[key] = "\n".join(kept)
     return out
 
@@ -46,6 +46,12 @@ def test_same_as_comparing_every_pair_of_lines(spark):
         assert sum(r.removed_lines for r in got) > 50
 
 
+def test_short_lines_go_only_if_equal(spark):
+    rows = [(1, "Home | About\n\nfirst text"), (2, "home |  about\n\nsecond text"), (3, "Home | Contact\n \nsecond text\n}\n}")]
+    got = deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.removed_lines) for r in got} == {1: (rows[0][1], 0), 2: ("\nsecond text", 1), 3: ("Home | Contact\n \n}", 2)}
+
+
 def test_odd_rows(spark):
     line = "the quick brown fox jumps over the lazy dog again"
     rows = [(1, None), (2, ""), (3, line), (3, line), (None, line + "\nnew"), (4, "\n\n"), (5, ("w%d " * 30000) % tuple(range(30000)))]
