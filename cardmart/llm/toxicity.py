@@ -6,7 +6,7 @@ widths slide over the words, each keeps its strongest response anywhere in the t
 logistic layer turns those into a score. A long text is read whole.
 
 Training takes a bounded, hashed sample of labelled rows; thresholds for acting on a score are set
-by language on labelled rows that training left out.
+by language on all labelled rows that training left out, at the share of toxic ones among all.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ FILTERS = 8
 SIZE = 12
 PASSES = 14
 BATCH = 64
+STEPS = 20
+LEAST_HELD = 20
 
 
 def word_features(words: Words) -> np.ndarray:
@@ -178,42 +181,67 @@ class Classifier:
     threshold: float = 0.5
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The cut with the best F1 on these rows, halfway to the next lower score; 0.5 without both labels."""
+def best_threshold(scores: np.ndarray, labels: np.ndarray, counts: np.ndarray | None = None) -> float:
+    """The cut with the best F1 on these rows, halfway to the next lower score; 0.5 without both labels.
+
+    ``counts`` says how many rows each entry stands for, one if not given.
+    """
     if labels.sum() == 0 or labels.sum() == len(labels):
         return 0.5
     order = np.argsort(-scores, kind="stable")
-    hits = np.cumsum(labels[order])
-    value = 2 * hits / (np.arange(len(order)) + 1 + labels.sum())
+    counts = np.ones(len(scores)) if counts is None else counts[order]
+    hits = np.cumsum(counts * labels[order])
+    value = 2 * hits / (np.cumsum(counts) + hits[-1])
     value[:-1][scores[order][1:] == scores[order][:-1]] = -1
     best = int(np.argmax(value))
     return float((scores[order][best] + (scores[order][best + 1] if best + 1 < len(order) else 0.0)) / 2)
 
 
+def _thresholds(network: Network, documents: DataFrame, labels: DataFrame) -> Classifier:
+    """Thresholds from documents with labels (doc_id, label, learned), where the network hasn't learned from them.
+
+    Rows are counted in Spark by language, label and step of score. Training takes more of one label than of
+    the other, so the rest is weighted to the share that each label has among all rows of the language. Scores are joined
+    with labels, not texts, so that no text is shuffled.
+    """
+    scored = score_documents(documents, Classifier(network, {}), "doc_id", F.coalesce("lang", F.lit("")).alias("language")).join(labels, "doc_id")
+    inner = F.least(F.greatest("score", F.lit(1e-9)), F.lit(1 - 1e-9))
+    step = F.floor(F.log(inner / (1 - inner)) * STEPS).alias("step")
+    counts = scored.groupBy("language", "label", "learned", step).agg(F.count(F.lit(1)).alias("n")).toPandas()
+    held = counts[~counts["learned"].astype(bool)]
+
+    def threshold(counts: pd.DataFrame, held: pd.DataFrame) -> float:
+        weight = held["label"].map(counts.groupby("label")["n"].sum() / held.groupby("label")["n"].sum())
+        score = 1 / (1 + np.exp(-(held["step"].to_numpy(float) + 0.5) / STEPS))
+        return best_threshold(score, held["label"].to_numpy(), (held["n"] * weight).to_numpy(float))
+
+    rows = held.groupby(["language", "label"])["n"].sum()
+    enough = [x for x in held["language"].unique() if min(rows.get((x, 0), 0), rows.get((x, 1), 0)) >= LEAST_HELD]
+    by_language = {x: threshold(counts[counts["language"] == x], held[held["language"] == x]) for x in enough}
+    return Classifier(network, by_language, threshold(counts, held))
+
+
 def fit(documents: DataFrame, labels: DataFrame, per_label: int = 1500) -> Classifier:
     """Fit on documents (doc_id, text, lang) by labels (doc_id, toxic): at most ``per_label`` rows of each
     label, drawn by a hash of the id, so that the sample's size never grows with the tables. A fifth of
-    them sets the thresholds.
+    them is held back; it and all labelled rows that weren't drawn set the thresholds.
 
-    Rows without a label or text teach nothing. Without any rows every score is that of an untrained
-    network, near 0.5.
+    A language with fewer than LEAST_HELD such rows of a label takes the threshold of all languages. Rows
+    without a label or text teach nothing. Without any rows every score is that of an untrained network,
+    near 0.5.
     """
     known = labels.where("toxic is not null").select("doc_id", "toxic", F.xxhash64("doc_id").alias("draw"))
     picked = [known.where(F.col("toxic") == label).orderBy("draw", "doc_id").limit(per_label) for label in (0, 1)]
+    filled = documents.where("text is not null").select("doc_id", "text", "lang")
     # the picked ids are at most twice per_label
-    sample = documents.where("text is not null").select("doc_id", "text", "lang").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
-    rows = sample.select("text", "toxic", "lang", "draw").toArrow().sort_by([("draw", "ascending"), ("toxic", "ascending")])
+    sample = filled.join(F.broadcast(picked[0].union(picked[1])), "doc_id")
+    rows = sample.select("doc_id", "text", "toxic", "draw").toArrow().sort_by([("draw", "ascending"), ("toxic", "ascending")])
+    rows = rows.filter(pa.array(np.arange(len(rows)) % 5 != 4))
     texts = [features[a:b] for _, _, features, first in column_features(rows["text"]) for a, b in zip(first, first[1:])]
-    labels = np.array(rows["toxic"].to_pylist(), np.int64)
-    lang = np.array([x or "" for x in rows["lang"].to_pylist()], object)
-    apart = np.arange(len(texts)) % 5 == 4
-    network = train([t for t, a in zip(texts, apart) if not a], labels[~apart])
-    held = [t for t, a in zip(texts, apart) if a]
-    if not held:
-        return Classifier(network, {})
-    scores = network.scores(np.concatenate(held), np.append(0, np.cumsum([len(t) for t in held])))
-    by_language = {str(x): best_threshold(scores[lang[apart] == x], labels[apart][lang[apart] == x]) for x in set(lang[apart])}
-    return Classifier(network, by_language, best_threshold(scores, labels[apart]))
+    network = train(texts, np.array(rows["toxic"].to_pylist(), np.int64))
+    learned = documents.sparkSession.createDataFrame(rows.select(["doc_id"])).distinct().withColumn("learned", F.lit(True))
+    marked = known.select("doc_id", F.col("toxic").alias("label")).join(F.broadcast(learned), "doc_id", "left")
+    return _thresholds(network, filled, marked.withColumn("learned", F.coalesce("learned", F.lit(False))))
 
 
 def score_documents(documents: DataFrame, classifier: Classifier, *keep: str | Column) -> DataFrame:

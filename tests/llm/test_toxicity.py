@@ -38,7 +38,24 @@ def test_scores_do_not_depend_on_neighbouring_texts():
     assert np.allclose(together, alone)
 
 
+def test_thresholds_hold_at_the_true_share_of_toxic_texts(spark):
+    draw = random.Random(7)
+    rows = []
+    for k in range(6000):
+        toxic = k % 40 == 0
+        # made-up words: all toxic texts and a tenth of the others have the first, only toxic ones the second
+        stems = (["zurgh"] if toxic or k % 10 == 1 else []) + (["wykk"] if k % 80 == 0 else [])
+        words = ["".join(draw.choices("abcdeiou", k=5)) for _ in range(30)]
+        rows.append((k, " ".join(words + [s + "abc" for s in stems]), "en", int(toxic)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    classifier = fit(table.drop("toxic"), table.select("doc_id", "toxic"), 120)
+    marked = [rows[r.doc_id][3] for r in score_documents(table.drop("toxic"), classifier, "doc_id").where("toxic").collect()]
+    assert sum(marked) >= 60 and np.mean(marked) > 0.8
+
+
 def test_thresholds_and_empty_tables(spark):
+    assert best_threshold(np.array([0.9, 0.7, 0.2]), np.array([1, 1, 0]), np.array([5, 1, 100])) == pytest.approx(0.45)
+    assert best_threshold(np.array([0.9, 0.7, 0.7]), np.array([1, 1, 0]), np.array([5, 1, 100])) == pytest.approx(0.8)
     assert best_threshold(np.array([0.9, 0.7, 0.2]), np.array([1, 1, 0])) == pytest.approx(0.45)
     assert best_threshold(np.array([0.3, 0.3]), np.array([1, 1])) == 0.5
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, toxic int")
