@@ -18,6 +18,7 @@ from cardmart.llm.neighbours import sampled_queries_nearest
 from cardmart.llm.packing import pack_documents
 from cardmart.llm.passages import repeated_passage_digests
 from cardmart.llm.quality import judge_quality
+from cardmart.llm.tokencounts import count_tokens
 from cardmart.llm.toxicity import fit, score_documents
 
 FOLDS = 5
@@ -77,6 +78,11 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return round_trip_digests(read_table(spark, data_dir, "documents"), tokenizer_file(None))
 
 
+def token_counts(spark: SparkSession, data_dir: str, limit: int = 512) -> DataFrame:
+    """How many bytes and tokens every document has, and which are longer than ``limit`` tokens."""
+    return count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(None), limit)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
