@@ -31,7 +31,7 @@ def full_street_address(street: Column, apt: Column) -> Column:
 
 
 # A date, then optionally a time of hours and minutes, seconds with a fraction, and an offset.
-_INSTANT = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})([ T]([0-9]{2}:[0-9]{2})(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?\z"
+_INSTANT = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})([ T]([0-9]{2}:[0-9]{2})(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\z"
 
 
 def parse_instant(c: Column) -> Column:

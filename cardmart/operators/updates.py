@@ -42,7 +42,8 @@ def reassign_card_number(holders: DataFrame, old_card: str, new_card: str, as_of
     }).select(*HOLDER_COLUMNS)
 
 
-def _ssn_value_ok():
+def ssn_value_ok():
+    """Whether an edit's NEW_VALUE can be an SSN: NULL, or ASCII digits that fit an int."""
     v = F.col("NEW_VALUE")
     return v.isNull() | (v.rlike(_INT32_DIGITS) & v.try_cast("int").isNotNull())
 
@@ -53,7 +54,7 @@ def classify_edits(holders: DataFrame, edits: DataFrame) -> DataFrame:
     e = edits.join(cards, edits["CREDIT_CARD_NO"] == cards["H_CARD"], "left")
     fault = (F.when(F.col("H_CARD").isNull(), F.lit("unknown_card"))
               .when(~F.col("FIELD").isin(*EDITABLE_FIELDS), F.lit("unknown_field"))
-              .when((F.col("FIELD") == "SSN") & ~_ssn_value_ok(), F.lit("bad_value")))
+              .when((F.col("FIELD") == "SSN") & ~ssn_value_ok(), F.lit("bad_value")))
     e = e.withColumn("FAULT", fault)
     winners = (e.filter(F.col("FAULT").isNull())
                 .groupBy(F.col("CREDIT_CARD_NO").alias("W_CARD"), F.col("FIELD").alias("W_FIELD"))

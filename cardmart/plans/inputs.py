@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from cardmart.operators.cleaning import clean_branches
@@ -57,6 +59,11 @@ def table_root(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/cardmart/tables/{name}"
 
 
+def store_root(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of what a job keeps between runs for one source."""
+    return f"{table_root(spark, job)}/{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+
+
 def persist(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the new version of the mart table ``name``, replacing the previous
     one atomically for readers, and return the rows read back.

@@ -13,11 +13,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.operators import billing, loans, lookups, quality, reports, requests, updates
+from cardmart.operators import billing, loans, lookups, master, quality, reports, requests, updates
 from cardmart.operators.cleaning import clean_branches, clean_cardholders, clean_transactions
 from cardmart.operators.current import cardholder_history as history_of
-from cardmart.plans.inputs import holders, persist, raw, saved_holders, stored_transactions, transactions, winning_deliveries
+from cardmart.plans.inputs import holders, persist, raw, saved_holders, store_root, stored_transactions, transactions, winning_deliveries
 from cardmart.schemas import RAW_SCHEMAS, TXN_COLUMNS
+from cardmart.sources.snapshots import complete_versions, read_snapshot, write_snapshot
 
 EXAMPLE_CARD = "5003253194392073"
 EXAMPLE_ZIP = "01000"
@@ -188,10 +189,28 @@ def reassign_card_number(spark: SparkSession, data_dir: str, old_card: str = EXA
 
 
 def apply_cardholder_edits(spark: SparkSession, data_dir: str, as_of=EXAMPLE_AS_OF, base: str = "delivered") -> DataFrame:
-    """Apply the edit batch; the collision check runs on the final state before writing."""
+    """Apply the edit batch; the edited table is stored once, checked for collisions and only then published."""
     edits = raw(spark, data_dir, "cardholder_edit")
-    out = updates.apply_cardholder_edits(_holders_to_edit(spark, data_dir, base), edits, as_of)
-    return persist(spark, out, "current_cardholders")
+    out = updates.apply_cardholder_edits(_holders_to_edit(spark, data_dir, base), edits, as_of, check=False)
+    edited = persist(spark, out, "edited_cardholders")
+    updates.check_card_collisions(edited)
+    return persist(spark, edited, "current_cardholders")
+
+
+def cardholder_master(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """Merge this folder's holder records and edits into the saved holder master, and return its holders.
+
+    The master ``name`` (by default one for each folder) starts from the table that its last run saved,
+    so deliveries can come in many folders; merging a folder again changes nothing. Numbers that two
+    holders end up sharing are written as the table ``shared_card_numbers``."""
+    root = store_root(spark, "cardholder_master", name or data_dir.rstrip("/"))
+    changes = [master.record_changes(raw(spark, data_dir, "cardholder")), master.edit_changes(raw(spark, data_dir, "cardholder_edit"))]
+    if complete_versions(spark, root):
+        changes.append(read_snapshot(spark, root))
+    saved = spark.read.parquet(write_snapshot(master.with_current_fields(master.merged(*changes)), root))
+    out = master.delivered_holders(saved)
+    persist(spark, master.shared_card_numbers(out), "shared_card_numbers")
+    return out
 
 
 def cardholder_edit_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,9 @@ the source it reads; running a job again resumes from its checkpoint.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
-from cardmart.plans.inputs import persist, table_root
+from cardmart.plans.inputs import persist, store_root
 from cardmart.plans.loan_feed import ingest_new, loan_table
 from cardmart.schemas import LOAN_COLUMNS, TXN_COLUMNS
 from cardmart.sources.http import fetch_payloads
@@ -19,11 +17,6 @@ from cardmart.streaming import loan_feed as loan_stream
 from cardmart.streaming import transactions as txn_stream
 
 
-def _store(spark: SparkSession, job: str, source: str) -> str:
-    """The store folder of a job for one source."""
-    return f"{table_root(spark, job)}/{hashlib.sha1(source.encode()).hexdigest()[:12]}"
-
-
 # Landed deliveries: files, or folders of part files, named like the table, in the data folder.
 TXN_FILES = "card_txn*.parquet"
 PAGE_FILES = "loan_page*.parquet"
@@ -37,7 +30,7 @@ def _txn_source(data_dir: str) -> str:
 def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge landed transaction deliveries into the store; the latest delivery wins."""
     src = _txn_source(data_dir)
-    store = txn_stream.run_upsert(spark, src, _store(spark, "transaction_store", src + TXN_FILES),
+    store = txn_stream.run_upsert(spark, src, store_root(spark, "transaction_store", src + TXN_FILES),
                                   file_pattern=TXN_FILES)
     return store.current().select(*TXN_COLUMNS)
 
@@ -45,35 +38,35 @@ def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live per-day, per-type counts and spend; each batch writes the rows it changed."""
     src = _txn_source(data_dir)
-    store = _store(spark, "daily_type_counts", src + TXN_FILES)
+    store = store_root(spark, "daily_type_counts", src + TXN_FILES)
     return txn_stream.run_daily_type_counts(spark, src, store, file_pattern=TXN_FILES)
 
 
 def stream_card_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live month-to-date balance per card; each batch writes the balances it changed."""
     src = _txn_source(data_dir)
-    store = _store(spark, "card_balances", src + TXN_FILES)
+    store = store_root(spark, "card_balances", src + TXN_FILES)
     return txn_stream.run_card_balances(spark, src, store, file_pattern=TXN_FILES)
 
 
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts when a card reaches eight purchases on one day, emitted once each."""
     src = _txn_source(data_dir)
-    store = _store(spark, "velocity_alerts", src + TXN_FILES)
+    store = store_root(spark, "velocity_alerts", src + TXN_FILES)
     return txn_stream.run_velocity_alerts(spark, src, store, file_pattern=TXN_FILES)
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries landing 30 or more days after the purchase day, diverted to a side table."""
     src = _txn_source(data_dir)
-    store = _store(spark, "late_rows", src + TXN_FILES)
+    store = store_root(spark, "late_rows", src + TXN_FILES)
     return txn_stream.run_late_rows(spark, src, store, file_pattern=TXN_FILES)
 
 
 def stream_loan_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous loan-feed ingest with the same result as the batch ingest."""
     src = data_dir.rstrip("/")
-    out = loan_stream.run_loan_feed_stream(spark, src, _store(spark, "loan_feed_stream", src + PAGE_FILES),
+    out = loan_stream.run_loan_feed_stream(spark, src, store_root(spark, "loan_feed_stream", src + PAGE_FILES),
                                            file_pattern=PAGE_FILES)
     return out.select(*LOAN_COLUMNS, "SOURCE_URL")
 
@@ -85,7 +78,7 @@ def ingest_loan_feed(spark: SparkSession, data_dir: str, urls: DataFrame | None
     With ``urls``, a table with a URL column, those pages are fetched now and ingested instead;
     ``fetch_options`` are those of ``fetch_payloads``."""
     src = f"{data_dir.rstrip('/')}/loan_page.parquet"
-    root = _store(spark, "loan_feed", src)
+    root = store_root(spark, "loan_feed", src)
     if urls is None:
         pages = read_raw(spark, data_dir, "loan_page")
     else:

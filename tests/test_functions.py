@@ -34,11 +34,12 @@ def test_full_street_address_is_null_when_a_part_is(spark):
 
 def test_parse_instant_offsets_zoneless_and_junk(spark):
     got = one_col(spark, ["2018-04-21T12:49:02.000-04:00", "2022-03-04 10:00:00", "2022-03-04T10:00:00Z",
-                          "unknown", None], "string", cf.parse_instant)
+                          "unknown", None, "2018-04-21T12:49:02+05"], "string", cf.parse_instant)
     assert got[0] == dt.datetime(2018, 4, 21, 16, 49, 2)
     assert got[1] == dt.datetime(2022, 3, 4, 10, 0, 0)
     assert got[2] == dt.datetime(2022, 3, 4, 10, 0, 0)
-    assert got[3:] == [None, None]
+    assert got[3:5] == [None, None]
+    assert got[5] == dt.datetime(2018, 4, 21, 7, 49, 2)
 
 
 def test_parse_instant_reads_whole_text_only(spark):

@@ -124,3 +124,21 @@ def test_a_missing_declared_column_is_an_error(spark, tmp_path):
     spark.range(1).withColumnRenamed("id", "BRANCH_CODE").write.parquet(str(tmp_path / "branch_office.parquet"))
     with pytest.raises(ValueError, match="BRANCH_NAME"):
         jobs.load_branches(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("text", ['[{"BRANCH_CODE": 1}]<html>', '[{"BRANCH_CODE": 1}][{"BRANCH_CODE": 2}]', '{"BRANCH_CODE": 1}', '[{"BRANCH_CODE": 1}, null]', "[1]", ""])
+def test_anything_but_one_array_of_objects_is_an_error(spark, tmp_path, text):
+    from cardmart.sources.json_files import parse_json_payloads
+    write_json_array(tmp_path / "a.json", [{"BRANCH_CODE": 5}])
+    (tmp_path / "b.json").write_text(text)
+    with pytest.raises(ValueError, match="b.json" if text else "without content"):
+        read_json(spark, str(tmp_path), BRANCH_RAW)
+    for schema in (BRANCH_RAW, None):
+        with pytest.raises(Exception, match="array of objects"):
+            parse_json_payloads(spark.createDataFrame([(text,)], "BODY string"), schema).collect()
+
+
+def test_a_text_that_looks_like_an_object_is_an_error(spark, tmp_path):
+    (tmp_path / "a.json").write_text(r'["{\"BRANCH_CODE\": 1}x"]')
+    with pytest.raises(Exception):
+        read_json(spark, str(tmp_path), BRANCH_RAW, keep_extra=False).collect()
