@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.functions import (
@@ -51,3 +54,17 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     }
     cols = [cleaned.get(c, F.col(c)).alias(c) for c in TXN_COLUMNS]
     return _with_extras(raw, cols, TXN_COLUMNS, {"YEAR", "MONTH", "DAY"})
+
+
+# Cleaned columns that don't come from the source field of their own name.
+_MADE_FROM = {"FULL_STREET_ADDRESS": ["STREET_NAME", "APT_NO"], "TIMEID": ["YEAR", "MONTH", "DAY"]}
+
+
+def with_lost_values(raw: DataFrame, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``clean(raw)`` with VALUES_LOST: how many of a row's cleaned values are NULL although a source
+    field that they are made from is not."""
+    marks = {c: f"__given_{c}" for c in raw.columns}
+    cleaned = clean(raw.withColumns({mark: F.col(c).isNotNull() for c, mark in marks.items()}))
+    columns = [c for c in cleaned.columns if c not in marks.values()]
+    lost = [(F.col(c).isNull() & reduce(Column.__or__, [F.col(marks[s]) for s in _MADE_FROM.get(c, [c])])).cast("long") for c in columns]
+    return cleaned.select(*columns, reduce(Column.__add__, lost).alias("VALUES_LOST"))

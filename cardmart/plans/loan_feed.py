@@ -81,6 +81,12 @@ def ingest_new(spark: SparkSession, pages: DataFrame, root: str) -> None:
     ingest_batch(spark, pages, root, f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}")
 
 
+def not_ingested(spark: SparkSession, urls: DataFrame, root: str) -> DataFrame:
+    """The ``urls`` that the feed store at ``root`` has no good page of yet."""
+    known = _read_table(spark, root, "ingested_urls")
+    return urls if known is None else urls.join(known.select("URL"), "URL", "left_anti")
+
+
 def loan_table(spark: SparkSession, root: str) -> DataFrame:
     """The loan applications ingested into the feed store so far."""
     df = _read_table(spark, root, "loan_application")
@@ -101,5 +107,3 @@ def fetch_and_ingest(spark: SparkSession, urls: DataFrame, root: str, batch_id:
     from cardmart.sources.http import fetch_payloads
     fetched = fetch_payloads(urls, **fetch_options)
     ingest_batch(spark, fetched, root, batch_id)
-
-

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.plans.inputs import persist, store_root
-from cardmart.plans.loan_feed import ingest_new, loan_table
-from cardmart.schemas import LOAN_COLUMNS, TXN_COLUMNS
-from cardmart.sources.http import fetch_payloads
+from cardmart.plans.loan_feed import ingest_new, loan_table, not_ingested
+from cardmart.schemas import LOAN_COLUMNS, LOAN_PAGE, TXN_COLUMNS
+from cardmart.sources.http import fetch_attempts, fetch_payloads
+from cardmart.sources.snapshots import append_table
 from cardmart.sources.tables import read_raw
 from cardmart.streaming import loan_feed as loan_stream
 from cardmart.streaming import transactions as txn_stream
@@ -71,18 +72,36 @@ def stream_loan_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*LOAN_COLUMNS, "SOURCE_URL")
 
 
-def ingest_loan_feed(spark: SparkSession, data_dir: str, urls: DataFrame | None = None, **fetch_options) -> DataFrame:
-    """Ingest the fetched loan-feed responses that have landed since the last run (archive,
+def loan_feed_fetch(spark: SparkSession, data_dir: str, attempts: int = 3, **fetch_options) -> DataFrame:
+    """Request every page URL of the loan feed now and land each attempt's response for the ingest.
+
+    ``fetch_options`` are those of ``fetch_attempts``. Returns the attempts of this run; the landing
+    table gathers those of all runs."""
+    urls = read_raw(spark, data_dir, "loan_page").select("URL").distinct()
+    fetched = persist(spark, fetch_attempts(urls, attempts, **fetch_options), "loan_feed_attempts")
+    append_table(fetched.select(*LOAN_PAGE.fieldNames()), _landing(spark, data_dir))
+    return fetched
+
+
+def _landing(spark: SparkSession, data_dir: str) -> str:
+    return f"{store_root(spark, 'landed_loan_pages', data_dir.rstrip('/'))}/loan_page.parquet"
+
+
+def ingest_loan_feed(spark: SparkSession, data_dir: str, urls: DataFrame | None = None, landed: bool = False, **fetch_options) -> DataFrame:
+    """Ingest the fetched loan-feed responses that have come in since the last run (archive,
     quarantine, append new ids) and return the loan table of the feed store.
 
-    With ``urls``, a table with a URL column, those pages are fetched now and ingested instead;
+    With ``landed``, those are the responses that ``loan_feed_fetch`` has landed. With ``urls``, a table
+    with a URL column, those pages are fetched now and ingested instead, but for pages already ingested;
     ``fetch_options`` are those of ``fetch_payloads``."""
     src = f"{data_dir.rstrip('/')}/loan_page.parquet"
     root = store_root(spark, "loan_feed", src)
-    if urls is None:
-        pages = read_raw(spark, data_dir, "loan_page")
-    else:
+    if urls is not None:
         # stored first, so that each page is fetched once however often the rows are read
-        pages = persist(spark, fetch_payloads(urls, **fetch_options), "fetched_loan_pages")
+        pages = persist(spark, fetch_payloads(not_ingested(spark, urls, root), **fetch_options), "fetched_loan_pages")
+    elif landed:
+        pages = spark.read.schema(LOAN_PAGE).parquet(_landing(spark, data_dir))
+    else:
+        pages = read_raw(spark, data_dir, "loan_page")
     ingest_new(spark, pages, root)
     return loan_table(spark, root).select(*LOAN_COLUMNS, "SOURCE_URL")

@@ -37,15 +37,16 @@ def count_json_objects(spark: SparkSession, path: str | list[str]) -> int:
 
 
 def read_json(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None,
-              keep_extra: bool = True, multi_line: bool = True) -> DataFrame:
+              keep_extra: bool = True, multi_line: bool = True, checked: bool = False) -> DataFrame:
     """Read JSON files, failing on malformed input: files of one array of objects each or, without
     ``multi_line``, of one object a line.
 
     With a declared ``schema`` its columns get exactly those types. With ``keep_extra`` the
     files' own fields that the schema does not name are kept after the declared ones (their
-    types are inferred), so unmapped source fields flow through.
+    types are inferred), so unmapped source fields flow through. ``checked`` tells that
+    ``count_json_objects`` has already gone through these files.
     """
-    if multi_line:
+    if multi_line and not checked:
         count_json_objects(spark, path)
     reader = spark.read.option("multiLine", multi_line).option("mode", "FAILFAST")
     if schema is None:
