@@ -16,6 +16,7 @@ from cardmart.sources.snapshots import append_table
 from cardmart.sources.tables import read_raw
 from cardmart.streaming import loan_feed as loan_stream
 from cardmart.streaming import transactions as txn_stream
+from cardmart.streaming.bills import run_issued_bills
 
 
 # Landed deliveries: files, or folders of part files, named like the table, in the data folder.
@@ -64,6 +65,14 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return txn_stream.run_late_rows(spark, src, store, file_pattern=TXN_FILES)
 
 
+def stream_issued_bills(spark: SparkSession, data_dir: str, input_ends: bool = True) -> DataFrame:
+    """Every card's monthly bills by month of delivery, issued once; later changes go on later bills.
+
+    ``input_ends`` tells that no more deliveries of the last month will come, so it is billed too."""
+    src = _txn_source(data_dir)
+    return run_issued_bills(spark, src, store_root(spark, "issued_bills", src + TXN_FILES), file_pattern=TXN_FILES, input_ends=input_ends)
+
+
 def stream_loan_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous loan-feed ingest with the same result as the batch ingest."""
     src = data_dir.rstrip("/")
