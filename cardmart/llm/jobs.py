@@ -43,8 +43,10 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from labels outside one fifth of them."""
     documents, labels = (read_table(spark, data_dir, n) for n in ("documents", "labels"))
-    held_out = F.coalesce(fold() == 0, F.lit(False)).alias("held_out")
-    scored = score_documents(documents, fit(documents.where(~held_out), labels), "doc_id", held_out)
+    held_out = F.coalesce(fold() == 0, F.lit(False))
+    # held-out labels go first, as they would otherwise fill places in the sample
+    classifier = fit(documents.where(~held_out), labels.where(~held_out))
+    scored = score_documents(documents, classifier, "doc_id", held_out.alias("held_out"))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic")
 
 

@@ -25,9 +25,9 @@ from cardmart.llm.textbytes import SubstringHash, Words, column_bytes, groups, m
 from cardmart.operators.identity import connected_components
 from cardmart.session import ensure_checkpoint_dir
 
-SHINGLE_WORDS = 5
-SKETCHES = 12
-IN_SKETCH = 3
+RUN_WORDS = 2
+SKETCHES = 16
+IN_SKETCH = 2
 SIMILARITY = 0.8
 BAND = 8
 LEADERS = 32
@@ -67,7 +67,7 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
                 words = Words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
                 hashes = words.hashes()
                 whole = SubstringHash(hashes).of(words.first[:-1], words.first[1:]) + np.diff(words.first).astype(np.uint64)
-                marked, at = shingles(hashes, words.first, SHINGLE_WORDS)
+                marked, at = shingles(hashes, words.first, RUN_WORDS)
                 marked = _marked(marked, at)
                 sketches = [order_sketches(marked[x:y]).view(np.int64) if y > x else np.zeros(0, np.int64) for x, y in zip(at.tolist(), at[1:].tolist())]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(whole.view(np.int64)), pa.array(sketches, pa.list_(pa.int64()))], ["doc_id", "same", "sketches"])
@@ -203,12 +203,17 @@ def _meeting(members: DataFrame, leaders: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _join_groups(joined: DataFrame, found: DataFrame) -> DataFrame:
-    """``joined`` (doc_id, group) after the links ``found`` (doc_id, leader); a group's name is its least id."""
-    ends = found.join(joined, "doc_id").select("leader", F.col("group").alias("NODE")).join(joined.withColumnRenamed("doc_id", "leader"), "leader")
-    links = ends.select("NODE", F.col("group").alias("KEY"))
-    links = links.union(links.select("KEY", "KEY")).distinct().checkpoint()
-    labels = connected_components(links.select("NODE").distinct(), links).withColumnRenamed("NODE", "group")
-    return joined.join(labels, "group", "left").select("doc_id", F.coalesce("LABEL", "group").alias("group")).checkpoint()
+    """``joined`` (doc_id, group) after the links ``found`` (doc_id, leader).
+
+    Each group takes the least name that it can reach over two links. That settles most; where a chain is
+    longer, texts of one class may meet once more. The classes themselves come from all links at the end.
+    """
+    ends = found.join(joined, "doc_id").select("leader", F.col("group").alias("one")).join(joined.withColumnRenamed("doc_id", "leader"), "leader")
+    links = ends.select("one", F.col("group").alias("other"))
+    least = links.union(links.select("other", "one")).groupBy("one").agg(F.min("other").alias("other")).select("one", F.least("one", "other").alias("other")).checkpoint()
+    further = least.select(F.col("one").alias("other"), F.col("other").alias("name"))
+    least = least.join(further, "other").select(F.col("one").alias("group"), "name")
+    return joined.join(least, "group", "left").select("doc_id", F.coalesce("name", "group").alias("group")).checkpoint()
 
 
 def _split(members: DataFrame, words: DataFrame) -> DataFrame:
@@ -255,17 +260,20 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     words = _words_of(documents, members.select("doc_id").distinct()).checkpoint()
     joined = members.select("doc_id", F.col("doc_id").alias("group")).distinct().checkpoint()
     left, leaders, whole = members.select("sketch", "doc_id", F.col("doc_id").alias("group"), F.lit(1).alias("kin"), "size"), 1, True
+    links = joined.select("doc_id", F.col("doc_id").alias("leader")).limit(0)
     while not left.isEmpty():
         pairs, left = _meeting(left, leaders)
         found = _linked(pairs, words).checkpoint()
-        if not found.isEmpty():
-            joined = _join_groups(joined, found)
+        links = links.union(found)
+        joined = _join_groups(joined, found)
         left = _apart(left, joined).checkpoint()
         if leaders > 1 and whole and not left.isEmpty():
             left, whole = _apart(_split(left, words), joined).checkpoint(), False
         leaders = LEADERS
-    classes = copies.join(joined.withColumnRenamed("doc_id", "first"), "first", "left")
-    return classes.select("doc_id", F.coalesce("group", "first").alias("class_id")).distinct()
+    ends = links.select(F.col("doc_id").alias("NODE"), F.col("leader").alias("KEY")).union(links.select("leader", "leader")).distinct().checkpoint()
+    classes = connected_components(ends.select("NODE").distinct(), ends)
+    named = copies.join(classes.withColumnRenamed("NODE", "first"), "first", "left")
+    return named.select("doc_id", F.coalesce("LABEL", "first").alias("class_id")).distinct()
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 import random
 
 import numpy as np
+import pytest
 
-from cardmart.llm.near_duplicates import SHINGLE_WORDS, _marked, are_near, banded_distances, drop_near_duplicates, near_duplicate_classes, order_sketches
+from cardmart.llm.near_duplicates import RUN_WORDS, _marked, are_near, banded_distances, drop_near_duplicates, near_duplicate_classes, order_sketches
 from cardmart.llm.textbytes import Words, shingles
 
 
@@ -80,7 +81,7 @@ def test_chains_of_edits_are_one_class(spark):
 def sketches(words):
     data = np.frombuffer(" ".join(words).encode(), np.uint8)
     found = Words(data, np.array([0, len(data)]))
-    return order_sketches(_marked(*shingles(found.hashes(), found.first, SHINGLE_WORDS)))
+    return order_sketches(_marked(*shingles(found.hashes(), found.first, RUN_WORDS)))
 
 
 def rewritten(draw, words, changes, allowed):
@@ -121,7 +122,8 @@ def test_a_text_with_links_still_meets_those_without(spark):
     new = int(np.flatnonzero(sketches(linked) != own)[0])
     other = linked
     while np.isin(sketches(other), own).any():
-        other = rewritten(draw, other, 1, lambda s: s[new] == sketches(linked)[new])
+        shared = np.isin(sketches(other), own).sum()
+        other = rewritten(draw, other, 1, lambda s: s[new] == sketches(linked)[new] and np.isin(s, own).sum() < shared)
     assert sum(a != b for a, b in zip(other, linked)) < 150
     same = lambda s: (s == own).all()
     texts = {1: rewritten(draw, z, 240, same), 2: rewritten(draw, z, 240, same), 3: other, 4: linked, 5: rewritten(draw, z, 40, same)}
@@ -144,3 +146,23 @@ def test_odd_rows(spark):
     assert {r.doc_id: r.class_id for r in near_duplicate_classes(documents).collect()} == {5: 4, 4: 4, 9: 4, 1: 1, 2: 1, 3: 3, 7: 7, 8: 7}
     assert drop_near_duplicates(documents).count() == 5
     assert near_duplicate_classes(documents.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("share", [0.05, 0.1, 0.2])
+def test_most_texts_within_the_limit_meet(spark, share):
+    """Links between made-up texts and edited copies, against aligning all pairs."""
+    draw = random.Random(int(share * 100))
+    texts = []
+    for _ in range(100):
+        words = [draw.randrange(3000) for _ in range(draw.randint(60, 400))]
+        texts.append(words)
+        edited = list(words)
+        for k in draw.sample(range(len(words)), int(share * len(words))):
+            edited[k] = draw.randrange(3000, 4000)
+        texts.append(edited)
+    documents = spark.createDataFrame([(k, " ".join(f"w{w}" for w in t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in near_duplicate_classes(documents).collect()}
+    pairs = [(a, b) for a in range(len(texts)) for b in range(a)]
+    near = {p for p, n in zip(pairs, are_near([(np.array(texts[a]), np.array(texts[b])) for a, b in pairs])) if n}
+    found = {p for p in pairs if classes[p[0]] == classes[p[1]]}
+    assert len(near) == 100 and found <= near and len(found) >= 90

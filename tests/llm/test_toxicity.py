@@ -1,9 +1,11 @@
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from cardmart.llm.jobs import toxicity_scores
 from cardmart.llm.toxicity import best_threshold, column_features, fit, score_documents, train
 
 
@@ -60,3 +62,16 @@ def test_thresholds_and_empty_tables(spark):
     assert best_threshold(np.array([0.3, 0.3]), np.array([1, 1])) == 0.5
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, toxic int")
     assert score_documents(empty, fit(empty, empty), "doc_id").count() == 0
+
+
+def test_held_out_labels_teach_nothing(spark, tmp_path):
+    draw = random.Random(11)
+    rows = [(k, made_up(draw, k % 4 == 0, ["zurgh", "wykk"]), "en") for k in range(4000)]
+    scores = []
+    for turned in (0, 1):
+        folder = tmp_path / str(turned)
+        spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{folder}/documents.parquet")
+        labels = [(k, int(k % 4 == 0) ^ (turned if zlib.crc32(str(k).encode()) % 5 == 0 else 0)) for k, _, _ in rows]
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+        scores.append({r.doc_id: (r.score, r.toxic) for r in toxicity_scores(spark, str(folder)).collect()})
+    assert scores[0] == scores[1]
