@@ -28,7 +28,9 @@ def _measured(documents: DataFrame, columns: list[str]) -> DataFrame:
 def without_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score is below their language's threshold, learned from the labels."""
     classifier = fit(documents, read_table(spark, data_dir, "labels"))
-    return score_documents(documents, classifier, *documents.columns).where(~F.col("toxic")).select(documents.columns)
+    # as one column, so that none of a document's own can be taken for the score's
+    scored = score_documents(documents, classifier, F.struct(*documents.columns).alias("document"))
+    return scored.where(~F.col("toxic")).select("document.*")
 
 
 def without_repeated_lines(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

@@ -20,3 +20,10 @@ def test_stages_keep_the_columns_and_clean_documents(spark, data_dirs):
 
 def test_run_stores_every_stage(spark, data_dirs):
     assert corpus_pipeline.run(spark, data_dirs["sf0.001"]).count() > 0
+
+
+def test_columns_named_like_a_result_pass_through(spark, data_dirs):
+    documents = read_table(spark, data_dirs["sf0.001"], "documents").selectExpr("*", "'mine' score", "doc_id toxic")
+    for _, work in corpus_pipeline.STAGES[:-1]:
+        documents = work(spark, documents, data_dirs["sf0.001"]).checkpoint()
+    assert documents.where("score = 'mine' and toxic = doc_id").count() == documents.count() > 0
