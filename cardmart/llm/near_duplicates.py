@@ -58,7 +58,7 @@ def order_sketches(hashes: np.ndarray) -> np.ndarray:
 
 
 def sketch_documents(documents: DataFrame) -> DataFrame:
-    """(doc_id, same long, sketches array<long>): ``same`` is equal for texts with the same words."""
+    """(doc_id, same long, length int, sketches array<long>): ``same`` is equal for texts with the same words, ``length`` their number."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,9 +70,9 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
                 marked, at = shingles(hashes, words.first, RUN_WORDS)
                 marked = _marked(marked, at)
                 sketches = [order_sketches(marked[x:y]).view(np.int64) if y > x else np.zeros(0, np.int64) for x, y in zip(at.tolist(), at[1:].tolist())]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(whole.view(np.int64)), pa.array(sketches, pa.list_(pa.int64()))], ["doc_id", "same", "sketches"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(whole.view(np.int64)), pa.array(np.diff(words.first), pa.int32()), pa.array(sketches, pa.list_(pa.int64()))], ["doc_id", "same", "length", "sketches"])
 
-    return documents.select("doc_id", "text").mapInArrow(work, "doc_id long, same long, sketches array<long>")
+    return documents.select("doc_id", "text").mapInArrow(work, "doc_id long, same long, length int, sketches array<long>")
 
 
 def _trimmed(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -179,9 +179,9 @@ def _words_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _apart(members: DataFrame, joined: DataFrame) -> DataFrame:
-    """Members (sketch, doc_id) of sketches that hold more than one group of ``joined``, (doc_id, group).
+    """Members (sketch, doc_id) of sketches that hold more than one group of ``joined``, (doc_id, length, group).
 
-    Added are their group, how many of it are in the sketch (kin), and how many members that has (size).
+    Added are their length and group, how many of it are in the sketch (kin), and how many members that has (size).
     """
     placed = members.select("sketch", "doc_id").join(joined, "doc_id")
     kin = placed.groupBy("sketch", "group").agg(F.count(F.lit(1)).alias("kin"))
@@ -190,30 +190,31 @@ def _apart(members: DataFrame, joined: DataFrame) -> DataFrame:
 
 
 def _meeting(members: DataFrame, leaders: int) -> tuple[DataFrame, DataFrame]:
-    """(pairs (doc_id, leader) of different groups, members that have not led).
+    """(pairs (doc_id, leader) of different groups that their lengths let be near, members that have not led).
 
     All lead in sketches of at most ``leaders`` members, and up to that many in others. Those with the least
     kin come first: once they have met the rest, a sketch with one large group is done.
     """
     seat = F.when(F.col("size") <= leaders, F.col("doc_id")).otherwise(F.pmod(F.xxhash64("doc_id"), F.lit(leaders)))
-    first = members.groupBy("sketch", seat.alias("seat")).agg(F.min(F.struct("kin", "doc_id", "group")).alias("first"))
-    led = first.select("sketch", F.col("first.doc_id").alias("leader"), F.col("first.group").alias("other"))
-    pairs = members.join(led, "sketch").where("group <> other").select(F.greatest("doc_id", "leader").alias("doc_id"), F.least("doc_id", "leader").alias("leader"))
+    first = members.groupBy("sketch", seat.alias("seat")).agg(F.min(F.struct("kin", "doc_id", "group", "length")).alias("first"))
+    led = first.select("sketch", F.col("first.doc_id").alias("leader"), F.col("first.group").alias("other"), F.col("first.length").alias("led"))
+    near = F.abs(F.col("length") - F.col("led")) <= F.greatest("length", "led") * (1 - SIMILARITY) + 1e-9
+    pairs = members.join(led, "sketch").where((F.col("group") != F.col("other")) & near).select(F.greatest("doc_id", "leader").alias("doc_id"), F.least("doc_id", "leader").alias("leader"))
     return pairs.distinct(), members.join(led.select("sketch", F.col("leader").alias("doc_id")), ["sketch", "doc_id"], "left_anti")
 
 
 def _join_groups(joined: DataFrame, found: DataFrame) -> DataFrame:
-    """``joined`` (doc_id, group) after the links ``found`` (doc_id, leader).
+    """``joined`` (doc_id, length, group) after the links ``found`` (doc_id, leader).
 
     Each group takes the least name that it can reach over two links. That settles most; where a chain is
     longer, texts of one class may meet once more. The classes themselves come from all links at the end.
     """
-    ends = found.join(joined, "doc_id").select("leader", F.col("group").alias("one")).join(joined.withColumnRenamed("doc_id", "leader"), "leader")
-    links = ends.select("one", F.col("group").alias("other"))
+    ends = found.join(joined, "doc_id").select("leader", F.col("group").alias("one")).join(joined.select(F.col("doc_id").alias("leader"), F.col("group").alias("other")), "leader")
+    links = ends.select("one", "other")
     least = links.union(links.select("other", "one")).groupBy("one").agg(F.min("other").alias("other")).select("one", F.least("one", "other").alias("other")).checkpoint()
     further = least.select(F.col("one").alias("other"), F.col("other").alias("name"))
     least = least.join(further, "other").select(F.col("one").alias("group"), "name")
-    return joined.join(least, "group", "left").select("doc_id", F.coalesce("name", "group").alias("group")).checkpoint()
+    return joined.join(least, "group", "left").select("doc_id", "length", F.coalesce("name", "group").alias("group")).checkpoint()
 
 
 def _split(members: DataFrame, words: DataFrame) -> DataFrame:
@@ -254,12 +255,12 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     firsts = sketches.groupBy("same").agg(F.min("doc_id").alias("first"))
     copies = sketches.select("doc_id", "same").join(firsts, "same").select("doc_id", "first")
     distinct = sketches.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    members = distinct.select("doc_id", F.explode("sketches").alias("sketch")).distinct()
+    members = distinct.select("doc_id", "length", F.explode("sketches").alias("sketch")).distinct()
     keys = members.groupBy("sketch").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = members.join(keys, "sketch").checkpoint()
     words = _words_of(documents, members.select("doc_id").distinct()).checkpoint()
-    joined = members.select("doc_id", F.col("doc_id").alias("group")).distinct().checkpoint()
-    left, leaders, whole = members.select("sketch", "doc_id", F.col("doc_id").alias("group"), F.lit(1).alias("kin"), "size"), 1, True
+    joined = members.select("doc_id", "length", F.col("doc_id").alias("group")).distinct().checkpoint()
+    left, leaders, whole = members.select("sketch", "doc_id", "length", F.col("doc_id").alias("group"), F.lit(1).alias("kin"), "size"), 1, True
     links = joined.select("doc_id", F.col("doc_id").alias("leader")).limit(0)
     while not left.isEmpty():
         pairs, left = _meeting(left, leaders)
