@@ -155,7 +155,7 @@ def _linked(pairs: DataFrame, words: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), _ALIGNED):
                 part = batch.slice(at, _ALIGNED)
-                both = [[np.frombuffer(x, np.uint32).astype(np.int64) for x in part.column(k).to_pylist()] for k in (2, 3)]
+                both = [[np.frombuffer(x, np.uint16).astype(np.int64) for x in part.column(k).to_pylist()] for k in (2, 3)]
                 near = pa.array(are_near(list(zip(*both))))
                 yield pa.RecordBatch.from_arrays([part.column(0).filter(near), part.column(1).filter(near)], ["doc_id", "leader"])
 
@@ -165,14 +165,17 @@ def _linked(pairs: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def _words_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(doc_id, words binary) of the wanted ids: a 32-bit hash for each word."""
+    """(doc_id, words binary) of the wanted ids: a 16-bit hash for each word.
+
+    Of 65,536 different words one passes for equal, so an alignment may miss an edit now and then.
+    """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = column_bytes(batch.column(1))
             for a, b in slices(offsets):
                 words = Words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-                short = (words.hashes() >> np.uint64(32)).astype(np.uint32)
+                short = (words.hashes() >> np.uint64(48)).astype(np.uint16)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array([short[x:y].tobytes() for x, y in zip(words.first, words.first[1:])], pa.binary())], ["doc_id", "words"])
 
     return documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(work, "doc_id long, words binary")
@@ -227,7 +230,7 @@ def _split(members: DataFrame, words: DataFrame) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(len(batch)):
-                own = np.frombuffer(batch.column(2)[k].as_py(), np.uint32).astype(np.uint64)
+                own = np.frombuffer(batch.column(2)[k].as_py(), np.uint16).astype(np.uint64)
                 listed = int((1 - SIMILARITY) * len(own) + 1e-9) + 1
                 marked = _marked(own, np.array([0, len(own)]))
                 columns = [np.full(len(own), batch.column(0)[k].as_py()), np.full(len(own), batch.column(1)[k].as_py()), marked.view(np.int64), np.full(len(own), listed, np.int32)]
@@ -255,7 +258,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     firsts = sketches.groupBy("same").agg(F.min("doc_id").alias("first"))
     copies = sketches.select("doc_id", "same").join(firsts, "same").select("doc_id", "first")
     distinct = sketches.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    members = distinct.select("doc_id", "length", F.explode("sketches").alias("sketch")).distinct()
+    members = distinct.select("doc_id", "length", F.explode(F.array_distinct("sketches")).alias("sketch"))
     keys = members.groupBy("sketch").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = members.join(keys, "sketch").checkpoint()
     words = _words_of(documents, members.select("doc_id").distinct()).checkpoint()
