@@ -25,7 +25,7 @@ from cardmart.llm.textbytes import SubstringHash, Words, column_bytes, groups, m
 from cardmart.operators.identity import connected_components
 from cardmart.session import ensure_checkpoint_dir
 
-RUN_WORDS = 2
+RUN_WORDS = 5
 SKETCHES = 16
 IN_SKETCH = 2
 SIMILARITY = 0.8
@@ -248,9 +248,10 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """(doc_id, class_id) of every document (doc_id long, text): the least id of those it is near, step by step.
 
     Texts are near if at most a fifth of the longer one's words must be edited to get the other's; words
-    are split at white space, with A-Z in lower case. Texts without words, null ones too, are equal to each
-    other. Texts of fewer than five words only match if equal. Rows without an id are left out; rows that
-    repeat an id are one document.
+    are split at white space, with A-Z in lower case. Texts must share a sketch to be compared: nearly all
+    with up to a tenth of their words edited do, but only a part of those with more. Texts without words,
+    null ones too, are equal to each other. Texts of fewer than five words only match if equal. Rows
+    without an id are left out; rows that repeat an id are one document.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     documents = documents.where("doc_id is not null")
