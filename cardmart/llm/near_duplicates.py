@@ -160,8 +160,10 @@ def _linked(pairs: DataFrame, words: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column(0).filter(near), part.column(1).filter(near)], ["doc_id", "leader"])
 
     own, led = words.withColumnRenamed("words", "own"), words.select(F.col("doc_id").alias("leader"), F.col("words").alias("led"))
-    # the last join deals the pairs out by document, so that those of one leader are aligned by many tasks
-    return pairs.join(led, "leader").join(own, "doc_id").select("doc_id", "leader", "own", "led").mapInArrow(align, "doc_id long, leader long")
+    # the last join deals the pairs out by document, so that those of one leader are aligned by many tasks;
+    # their number is given, as adaptive execution would merge them by their bytes, which are few for the work
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.join(led, "leader").repartition(tasks, "doc_id").join(own, "doc_id").select("doc_id", "leader", "own", "led").mapInArrow(align, "doc_id long, leader long")
 
 
 def _words_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
