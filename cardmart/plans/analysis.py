@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardmart.operators import analytics, approx, households, identity, lapse_model, loan_model
+from cardmart.operators import analytics, approx, households, identity, lapse_model, loan_model, sequences, similar
 from cardmart.operators.loans import loan_app_snapshot
 from cardmart.plans.inputs import holders, persist, raw, stored_transactions, table_root, transactions
 
@@ -44,6 +44,16 @@ def duplicate_person_candidates(spark: SparkSession, data_dir: str) -> DataFrame
     return analytics.duplicate_person_candidates(holders(spark, data_dir))
 
 
+def similar_holder_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of holders under different SSNs with nearly the same name or address, as after typing errors."""
+    return similar.similar_holder_pairs(persist(spark, holders(spark, data_dir), "holders_to_compare"))
+
+
+def frequent_purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kinds of purchases that at least 5% of the cards make one after another within 30 days."""
+    return sequences.frequent_purchase_sequences(transactions(spark, data_dir))
+
+
 def spend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending segments of holder cards (k-means on spend level, activity and type mix)."""
     features = persist(spark, analytics.card_spend_features(holders(spark, data_dir), transactions(spark, data_dir)),
