@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardmart.operators import analytics, approx, households, identity, lapse_model, loan_model, sequences, similar
+from cardmart.operators import analytics, approx, households, identity, lapse_model, loan_model, rolling, sequences, similar
 from cardmart.operators.loans import loan_app_snapshot
 from cardmart.plans.inputs import holders, persist, raw, stored_transactions, table_root, transactions
 
@@ -54,6 +54,11 @@ def frequent_purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame
     return sequences.frequent_purchase_sequences(transactions(spark, data_dir))
 
 
+def rolling_card_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, active cards and typical amounts of the last 7, 30 and 90 days, for every day, from saved daily summaries."""
+    return rolling.rolling_card_activity(persist(spark, rolling.daily_summaries(transactions(spark, data_dir)), "daily_card_summaries"))
+
+
 def spend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending segments of holder cards (k-means on spend level, activity and type mix)."""
     features = persist(spark, analytics.card_spend_features(holders(spark, data_dir), transactions(spark, data_dir)),
