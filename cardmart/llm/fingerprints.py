@@ -24,6 +24,7 @@ SHINGLE_WORDS = 5
 FRACTION = 1 / 8
 LEAST_KEPT = 16
 _CUT = np.uint64(int(FRACTION * 2**64))
+_ALL = np.uint64(2**64 - 1)
 
 
 def fingerprints(column: pa.Array) -> list[np.ndarray]:
@@ -44,8 +45,11 @@ def fingerprints(column: pa.Array) -> list[np.ndarray]:
 
 
 def _both_whole(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
-    """Hashes of ``a``, of ``b`` and of both, up to where both fingerprints are whole."""
-    end = min(max(x[-1], _CUT) for x in (a, b))
+    """Hashes of ``a``, of ``b`` and of both, up to where both fingerprints are whole.
+
+    One of fewer than LEAST_KEPT hashes has all of its text's.
+    """
+    end = min(max(x[-1], _CUT) if len(x) >= LEAST_KEPT else _ALL for x in (a, b))
     a, b = a[: np.searchsorted(a, end, "right")], b[: np.searchsorted(b, end, "right")]
     return len(a), len(b), len(np.intersect1d(a, b, assume_unique=True))
 

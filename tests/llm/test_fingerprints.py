@@ -27,6 +27,15 @@ def test_likeness_and_containment_are_near_the_exact_shares():
     assert np.array_equal(read(written(a)), a)
 
 
+def test_short_texts_are_compared_exactly():
+    draw = random.Random(5)
+    for _ in range(200):
+        first = some_words(draw, draw.randint(0, 19))
+        second = " ".join(first.split()[: draw.randint(0, 19)] + some_words(draw, draw.randint(0, 5)).split())
+        if len(second.split()) < 20:
+            assert likeness(*fingerprints(pa.array([first, second]))) == (share(first, second) if first or second else 1.0)
+
+
 def test_every_document_meets_the_next_one(spark):
     draw = random.Random(4)
     rows = [(k * 3, some_words(draw, draw.choice([0, 1, 4, 30, 300]))) for k in range(60)] + [(1000, None), (1001, "Él é ñandú 🙂 " * 9)]
