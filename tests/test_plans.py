@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardmart.operators.lookups import transactions_in_month
+from cardmart.operators.similar import piece_pairs
 from cardmart.plans import analysis, jobs, streams
 from cardmart.plans.inputs import raw, transactions
 
@@ -96,3 +97,9 @@ def test_top_k_per_state_limits_before_the_shuffle(spark, data_dirs):
     tree = df._jdf.queryExecution().executedPlan().treeString()
     limits = [line for line in tree.splitlines() if "WindowGroupLimit [CUST_STATE" in line]
     assert any("Partial" in line for line in limits) and any("Final" in line for line in limits)
+
+
+def test_similar_texts_meet_by_two_pieces(spark):
+    listed = spark.createDataFrame([([1, 2, 3],), ([2, 3, 4],), ([3],)], "listed array<long>")
+    one, other, single = [set(r[0]) for r in listed.select(piece_pairs(listed["listed"])).collect()]
+    assert len(one) == len(other) == 3 and len(one & other) == 1 and single == {3}
