@@ -103,3 +103,7 @@ def test_similar_texts_meet_by_two_pieces(spark):
     listed = spark.createDataFrame([([1, 2, 3],), ([2, 3, 4],), ([3],)], "listed array<long>")
     one, other, single = [set(r[0]) for r in listed.select(piece_pairs(listed["listed"])).collect()]
     assert len(one) == len(other) == 3 and len(one & other) == 1 and single == {3}
+
+
+def test_transactions_meet_holder_versions_without_a_join(spark, data_dirs):
+    assert "Join" not in plan_text(jobs.transactions_with_holder_as_of(spark, data_dirs["sf0.001"]))
