@@ -182,19 +182,17 @@ def velocity_alerts(deliveries: DataFrame, threshold: int = VELOCITY_THRESHOLD)
     """Per (card, day) with at least ``threshold`` distinct ids: the count and the time the
     threshold-th id first landed (each id counted at its earliest delivery).
 
-    Counts come from a partially aggregated count; the threshold-th landing from a rank
-    filtered to ``<= threshold``, which Spark limits per task before the shuffle, so a
-    card-day with very many purchases never moves whole."""
+    Deliveries are dealt out by card and day once; ids, ranks and counts all follow from that."""
     pair = ["CREDIT_CARD_NO", "TIMEID"]
-    first = (deliveries.withColumn("TIMEID", timeid(F.col("YEAR"), F.col("MONTH"), F.col("DAY")))
+    first = (deliveries.select("CREDIT_CARD_NO", timeid(F.col("YEAR"), F.col("MONTH"), F.col("DAY")).alias("TIMEID"), "TRANSACTION_ID", "LOADED_AT")
                        .filter(F.col("TIMEID").isNotNull() & F.col("CREDIT_CARD_NO").isNotNull())
+                       .repartition(*pair)
                        .groupBy(*pair, "TRANSACTION_ID")
                        .agg(F.min("LOADED_AT").alias("FIRST_AT")))
-    counts = first.groupBy(*pair).agg(F.count(F.lit(1)).alias("TXN_COUNT")).filter(F.col("TXN_COUNT") >= threshold)
     w = Window.partitionBy(*pair).orderBy("FIRST_AT", "TRANSACTION_ID")
-    crossing = (first.withColumn("N", F.row_number().over(w)).filter(F.col("N") <= threshold)
-                     .filter(F.col("N") == threshold).select(*pair, F.col("FIRST_AT").alias("ALERT_AT")))
-    return counts.join(crossing, pair).select(*pair, "TXN_COUNT", "ALERT_AT")
+    return (first.withColumn("N", F.row_number().over(w))
+                 .groupBy(*pair).agg(F.count(F.lit(1)).alias("TXN_COUNT"), F.min(F.when(F.col("N") == threshold, F.col("FIRST_AT"))).alias("ALERT_AT"))
+                 .filter(F.col("TXN_COUNT") >= threshold))
 
 
 def run_velocity_alerts(spark: SparkSession, source: str, store_root: str,

@@ -10,6 +10,7 @@ from cardmart.operators.lookups import transactions_in_month
 from cardmart.operators.similar import piece_pairs
 from cardmart.plans import analysis, jobs, streams
 from cardmart.plans.inputs import raw, transactions
+from cardmart.streaming.transactions import velocity_alerts
 
 
 def plan_text(df) -> str:
@@ -107,3 +108,7 @@ def test_similar_texts_meet_by_two_pieces(spark):
 
 def test_transactions_meet_holder_versions_without_a_join(spark, data_dirs):
     assert "Join" not in plan_text(jobs.transactions_with_holder_as_of(spark, data_dirs["sf0.001"]))
+
+
+def test_velocity_alerts_need_no_join(spark, data_dirs):
+    assert "Join" not in plan_text(velocity_alerts(raw(spark, data_dirs["sf0.001"], "card_txn")))
