@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,16 +122,19 @@ def cardholder_contact_quality(holders: DataFrame) -> DataFrame:
 
 
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows, NULLs and exact distinct non-NULL values of every column, in one pass."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(df.columns):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"__n{i}"), F.count_distinct(F.col(c)).alias(f"__d{i}")]
-    wide = df.agg(*aggs)
-    entries = [F.struct(F.lit(c).alias("COLUMN_NAME"), F.col(f"__n{i}").alias("NULL_COUNT"),
-                        F.col(f"__d{i}").alias("DISTINCT_COUNT")) for i, c in enumerate(df.columns)]
-    return (wide.select(F.col("__rows").alias("ROW_COUNT"), F.explode(F.array(*entries)).alias("e"))
-                .select(F.lit(table_name).alias("TABLE_NAME"), "e.COLUMN_NAME", "ROW_COUNT",
-                        "e.NULL_COUNT", "e.DISTINCT_COUNT"))
+    """Rows, NULLs and exact distinct non-NULL values of every column.
+
+    Each column is counted by its own values, so a task holds one column's values at a time, not a copy
+    of every row for each column."""
+    def profile(column: str) -> DataFrame:
+        values = df.groupBy(F.col(column).alias("VALUE")).agg(F.count(F.lit(1)).alias("N"))
+        none = F.lit(0).cast("long")
+        return values.agg(F.coalesce(F.sum("N"), none).alias("ROW_COUNT"),
+                          F.coalesce(F.sum(F.when(F.col("VALUE").isNull(), F.col("N"))), none).alias("NULL_COUNT"),
+                          F.count("VALUE").alias("DISTINCT_COUNT")) \
+            .select(F.lit(table_name).alias("TABLE_NAME"), F.lit(column).alias("COLUMN_NAME"), "ROW_COUNT", "NULL_COUNT", "DISTINCT_COUNT")
+
+    return reduce(DataFrame.unionByName, [profile(c) for c in df.columns])
 
 
 def late_arrival_report(raw_txn: DataFrame, late_days: int = 8) -> DataFrame:

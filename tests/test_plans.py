@@ -112,3 +112,8 @@ def test_transactions_meet_holder_versions_without_a_join(spark, data_dirs):
 
 def test_velocity_alerts_need_no_join(spark, data_dirs):
     assert "Join" not in plan_text(velocity_alerts(raw(spark, data_dirs["sf0.001"], "card_txn")))
+
+
+def test_profile_copies_no_rows_for_distinct_counts(spark, data_dirs):
+    text = plan_text(jobs.table_profile(spark, data_dirs["sf0.001"]))
+    assert "Expand" not in text and "distinct" not in text
