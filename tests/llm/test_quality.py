@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from cardmart.llm import quality
 from cardmart.llm.quality import ORDER, discounts, judge_quality, perplexities
 
 
@@ -49,3 +50,21 @@ def test_tables_without_trusted_text(spark):
     documents = spark.createDataFrame([(1, "abc", "en", None), (2, None, None, False)], "doc_id long, text string, lang string, trusted boolean")
     assert [r.keep for r in judge_quality(documents, documents.where("trusted")).collect()] == [True, True]
     assert judge_quality(documents.limit(0), documents).count() == 0
+
+
+def test_learns_from_every_trusted_document(spark):
+    # ids far apart and below zero as well
+    texts = spark.range(-100, 20_400).selectExpr("id * 7 as doc_id", "concat('w', id % 50) as text", "'en' as lang", "id % 40 <> 0 as good")
+    good = texts.where("good")
+    expected = perplexities(texts.withColumnRenamed("good", "trusted")).select("doc_id", "perplexity").collect()
+    got = judge_quality(texts.drop("good"), good).select("doc_id", "perplexity").collect()
+    assert dict(map(tuple, got)) == pytest.approx(dict(map(tuple, expected)))
+
+
+@pytest.mark.parametrize("bitmaps", [0, 100])
+def test_marks_exactly_the_trusted(spark, monkeypatch, bitmaps):
+    monkeypatch.setattr(quality, "BROADCAST_BITMAPS", bitmaps)
+    ids = [-40_000, -32_768, -1, 0, 1, 7, 8, 9, 32_768, 32_769, 1 << 40]
+    documents = spark.createDataFrame([(k,) for k in [*ids, *(k + 2 for k in ids), None]], "doc_id long")
+    marked = quality.mark_trusted(documents, spark.createDataFrame([(k,) for k in ids], "doc_id long")).collect()
+    assert len(marked) == 2 * len(ids) + 1 and all(r.trusted == (r.doc_id in ids) for r in marked)
