@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,4 +60,8 @@ def score(model: PipelineModel | None, activity: DataFrame, as_of: str) -> DataF
     now = activity.filter(F.col("AS_OF") == F.to_date(F.lit(as_of), "yyyyMMdd"))
     if model is None:
         return now.select("CREDIT_CARD_NO", F.col("CHANCE_OF_NONE").alias("LAPSE_PROBABILITY"))
-    return model.transform(now).select("CREDIT_CARD_NO", vector_to_array("probability")[1].alias("LAPSE_PROBABILITY"))
+    learned = model.stages[-1]
+    log_odds = F.lit(float(learned.intercept))
+    for name, weight in zip(FEATURES, learned.coefficients.toArray().tolist()):
+        log_odds = log_odds + F.col(name) * weight
+    return now.select("CREDIT_CARD_NO", (1 / (1 + F.exp(-log_odds))).alias("LAPSE_PROBABILITY"))

@@ -93,6 +93,8 @@ def test_cards_that_lapse(spark):
     assert scores[0].keys() == scores[1].keys() == {card for card, _ in uses}
     assert all(abs(p - scores[1][card]) < 1e-6 for card, p in scores[0].items())
     assert max(p for card, p in scores[0].items() if card[0] == "F") < 0.2 < sum(p for card, p in scores[0].items() if card[0] == "S") / 15
+    scored = lapse_model.score(lapse_model.train(activity, "20221101"), activity, "20221101")
+    assert "UDF" not in scored._jdf.queryExecution().executedPlan().toString()
     first = lapse_model.card_activity(txns, "20210101")
     [alone, *_] = lapse_model.score(lapse_model.train(first, "20210101"), first, "20210101").collect()
     assert alone["LAPSE_PROBABILITY"] == pytest.approx(math.exp(-1.5))
