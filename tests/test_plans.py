@@ -117,3 +117,7 @@ def test_velocity_alerts_need_no_join(spark, data_dirs):
 def test_profile_copies_no_rows_for_distinct_counts(spark, data_dirs):
     text = plan_text(jobs.table_profile(spark, data_dirs["sf0.001"]))
     assert "Expand" not in text and "distinct" not in text
+
+
+def test_anomaly_scores_count_days_without_moving_every_row_for_it(spark, data_dirs):
+    assert "distinct" not in plan_text(analysis.transaction_anomaly_scores(spark, data_dirs["sf0.001"]))
