@@ -166,3 +166,21 @@ def test_most_texts_with_few_edits_meet(spark, share, least):
     near = {p for p, n in zip(pairs, are_near([(np.array(texts[a]), np.array(texts[b])) for a, b in pairs])) if n}
     found = {p for p in pairs if classes[p[0]] == classes[p[1]]}
     assert len(near) == 100 and found <= near and len(found) >= least
+
+
+def test_steps_do_not_grow_with_the_texts_that_share_a_sketch(spark):
+    """As many jobs for 150 different texts with the same sketches as for 40: the driver remembers every job."""
+    draw = random.Random(6)
+    z = ["".join(draw.choices("abcdefghij", k=5)) for _ in range(400)]
+    own = sketches(z)
+    texts = [rewritten(draw, z, 120, lambda other: (other == own).all()) for _ in range(150)]
+    jobs = []
+    for count in (40, 150):
+        group = f"near duplicates of {count}"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            assert classes_of(spark, dict(enumerate(texts[:count]))) == {k: k for k in range(count)}
+            jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] <= jobs[0] + 5
