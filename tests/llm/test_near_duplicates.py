@@ -169,18 +169,16 @@ def test_most_texts_with_few_edits_meet(spark, share, least):
 
 
 def test_steps_do_not_grow_with_the_texts_that_share_a_sketch(spark):
-    """As many jobs for 150 different texts with the same sketches as for 40: the driver remembers every job."""
+    """Texts of one passage and the same other words, in orders of their own: Spark's driver remembers every job."""
     draw = random.Random(6)
-    z = ["".join(draw.choices("abcdefghij", k=5)) for _ in range(400)]
-    own = sketches(z)
-    texts = [rewritten(draw, z, 120, lambda other: (other == own).all()) for _ in range(150)]
+    passage, others = (["".join(draw.choices(letters, k=5)) for _ in range(50)] for letters in ("abcdefghij", "klmnopqrst"))
+    texts = [passage + draw.sample(others, 50) for _ in range(300)]
     jobs = []
-    for count in (40, 150):
-        group = f"near duplicates of {count}"
-        spark.sparkContext.setJobGroup(group, group)
+    for count in (60, 300):
+        spark.sparkContext.setJobGroup(f"near duplicates of {count}", "")
         try:
             assert classes_of(spark, dict(enumerate(texts[:count]))) == {k: k for k in range(count)}
-            jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
         finally:
             spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert jobs[1] <= jobs[0] + 5
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"near duplicates of {count}")))
+    assert jobs[1] <= jobs[0] + 5, jobs
