@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from cardmart.llm import near_duplicates
 from cardmart.llm.near_duplicates import RUN_WORDS, _marked, are_near, banded_distances, drop_near_duplicates, near_duplicate_classes, order_sketches
 from cardmart.llm.textbytes import Words, shingles
 
@@ -182,3 +183,28 @@ def test_steps_do_not_grow_with_the_texts_that_share_a_sketch(spark):
             spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
         jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"near duplicates of {count}")))
     assert jobs[1] <= jobs[0] + 5, jobs
+
+
+def test_different_texts_with_a_passage_in_common_are_not_aligned(spark, monkeypatch):
+    draw = random.Random(8)
+    passage, others = (["".join(draw.choices(letters, k=5)) for _ in range(n)] for letters, n in (("abcdefghij", 30), ("klmnopqrst", 400)))
+    texts = {k: passage + draw.choices(others, k=50) for k in range(300)}
+    texts |= {1000 + k: texts[k][:-1] + ["new"] for k in range(0, 300, 50)}
+    counts, linked = [], near_duplicates._linked
+
+    def counted(pairs, words):
+        counts.append(pairs.count())
+        return linked(pairs, words)
+
+    monkeypatch.setattr(near_duplicates, "_linked", counted)
+    assert classes_of(spark, texts) == {k: k % 1000 for k in texts}
+    assert sum(counts) < 50, counts
+
+
+def test_signatures_never_rule_out_near_texts():
+    draw = random.Random(10)
+    for _ in range(200):
+        a = [draw.randrange(60) for _ in range(draw.randint(1, 300))]
+        b = [hash(x) % 60_000 if isinstance(x, str) else x for x in edited(draw, a, draw.randint(0, 40))]
+        one, other = near_duplicates.parities(np.array(a + b, np.uint16), np.array([0, len(a), len(a) + len(b)]))
+        assert np.bitwise_count(np.bitwise_xor(one, other).view(np.uint64)).sum() <= 2 * distance(a, b) - abs(len(a) - len(b))
