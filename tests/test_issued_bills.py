@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardmart.schemas import CARD_TXN_RAW
 from cardmart.sources.tables import read_raw
-from cardmart.streaming.bills import run_issued_bills
+from cardmart.streaming.bills import postings, run_issued_bills, transaction_versions
 from tests.test_streaming import FILES, land_in_parts, rows
 
 
@@ -53,3 +53,11 @@ def test_a_restart_gives_the_bills_of_one_run(spark, data_dirs, tmp_path):
     assert rows(final) == rows(bill(spark, whole, tmp_path / "other"))
     assert issued and rows(final.filter(F.col("BILL_MONTH") <= max(r[1] for r in issued))) == issued
     assert rows(bill(spark, land, tmp_path / "store")) == rows(final)
+
+
+def test_a_delivery_posts_once(spark):
+    # Made-up: one transaction delivered once, another corrected within its month and once more later.
+    landed = [(1, "A", 1.0, dt.datetime(2023, 1, 5)), (2, "A", 2.0, dt.datetime(2023, 1, 5)), (2, "B", 3.0, dt.datetime(2023, 1, 6)), (2, "B", 4.0, dt.datetime(2023, 2, 1))]
+    deliveries = spark.createDataFrame(landed, "TRANSACTION_ID bigint, CREDIT_CARD_NO string, TRANSACTION_VALUE double, LOADED_AT timestamp")
+    got = sorted((r.CREDIT_CARD_NO, r.MONTH % 12 + 1, r.NEW_COUNT, float(r.CHANGE)) for r in postings(transaction_versions(deliveries)).select("P.*").collect())
+    assert got == [("A", 1, 0, 0), ("A", 1, 1, 1), ("B", 1, 1, 3), ("B", 2, 0, -3), ("B", 2, 0, 4)]
