@@ -208,3 +208,12 @@ def test_signatures_never_rule_out_near_texts():
         b = [hash(x) % 60_000 if isinstance(x, str) else x for x in edited(draw, a, draw.randint(0, 40))]
         one, other = near_duplicates.parities(np.array(a + b, np.uint16), np.array([0, len(a), len(a) + len(b)]))
         assert np.bitwise_count(np.bitwise_xor(one, other).view(np.uint64)).sum() <= 2 * distance(a, b) - abs(len(a) - len(b))
+
+
+def test_a_split_copies_only_ids_for_each_word(spark, monkeypatch):
+    split, seen = near_duplicates._split, []
+    monkeypatch.setattr(near_duplicates, "_split", lambda members, *rest: seen.append(members.columns) or split(members, *rest))
+    texts = [(1, "one two three four five six"), (2, "one two three four five six seven")]
+    classes = near_duplicate_classes(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert sorted(map(tuple, classes.collect())) == [(1, 1), (2, 1)]
+    assert seen == [["sketch", "doc_id", "group", "within"]]
